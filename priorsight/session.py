@@ -53,3 +53,9 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """A folder for one job's stored output, keyed by the input folder."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "priorsight", key, job)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
