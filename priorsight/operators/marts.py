@@ -186,10 +186,18 @@ def procedure_summary(requests: DataFrame, procedures: DataFrame) -> DataFrame:
     )
 
 
+WEEKLY_PARTS = ["total_decided", "within_sla", "breached_sla", "_hours_sum", "_hours_n", "total_denied"]
+
+
 def weekly_compliance(requests: DataFrame) -> DataFrame:
     """Decided current requests per Monday-start submission week (NULL week is one group)."""
+    return weekly_from_counts(weekly_counts(requests))
+
+
+def weekly_counts(requests: DataFrame, *group_by: str) -> DataFrame:
+    """Additive weekly counts of decided requests, optionally per extra group."""
     decided = requests.where(is_decided("status"))
-    agg = decided.groupBy(week_start("submitted_at").alias("submission_week")).agg(
+    return decided.groupBy(*group_by, week_start("submitted_at").alias("submission_week")).agg(
         F.count(F.lit(1)).alias("total_decided"),
         F.count_if(F.col("sla_breach_flag") == F.lit(False)).alias("within_sla"),
         F.count_if(F.col("sla_breach_flag")).alias("breached_sla"),
@@ -197,7 +205,6 @@ def weekly_compliance(requests: DataFrame) -> DataFrame:
         F.count("elapsed_hours").alias("_hours_n"),
         F.count_if(_status_is(DENIED)).alias("total_denied"),
     )
-    return weekly_from_counts(agg)
 
 
 def weekly_from_counts(agg: DataFrame) -> DataFrame:
