@@ -246,20 +246,16 @@ def run_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_candidates(scored: DataFrame) -> DataFrame:
+    """Verdict, percentages and the three likeliest reasons, computed row by row."""
     verdict = advice.verdict_columns(F.col("approval_probability"))
-    top = advice.top_reasons_from_map(scored, "reason_probabilities", 3)
-    wide = top.groupBy("request_id").agg(
-        *[F.max(F.when(F.col("rank") == i, F.col("reason_code"))).alias(f"reason_{i}") for i in (1, 2, 3)]
-    )
-    return scored.join(wide, "request_id", "left").select(
+    top = advice.top_reasons_array("reason_probabilities", 3)
+    return scored.select(
         "request_id",
         "approval_probability",
         verdict["approval_pct"].alias("approval_pct"),
         verdict["denial_pct"].alias("denial_pct"),
         verdict["verdict"].alias("verdict"),
-        "reason_1",
-        "reason_2",
-        "reason_3",
+        *[top[i]["reason_code"].alias(f"reason_{i + 1}") for i in range(3)],
     )
 
 
@@ -270,13 +266,6 @@ def run_score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _reason_triples(scored: DataFrame) -> DataFrame:
-    top = advice.top_reasons_from_map(scored, "reason_probabilities", 3)
-    return top.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "reason_code", "probability"))).alias("reasons")
-    )
-
-
 def run_model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bundle, reload it, and compare candidate scores before and after."""
     bundle = ensure_bundle(spark, data_dir)
@@ -284,15 +273,13 @@ def run_model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     models.save_bundle(bundle, copy_dir)
     reloaded = models.load_bundle(spark, copy_dir)
     feats = materialize(candidate_features(spark, data_dir, bundle))
-    before = models.score(bundle, feats)
-    after = models.score(reloaded, feats)
-    b = before.select("request_id", F.col("approval_probability").alias("p0")).join(
-        _reason_triples(before).withColumnRenamed("reasons", "r0"), "request_id", "left"
+    before = models.score(bundle, feats).select(
+        "request_id", F.col("approval_probability").alias("p0"), advice.top_reasons_array().alias("r0")
     )
-    a = after.select("request_id", F.col("approval_probability").alias("p1")).join(
-        _reason_triples(after).withColumnRenamed("reasons", "r1"), "request_id", "left"
+    after = models.score(reloaded, feats).select(
+        "request_id", F.col("approval_probability").alias("p1"), advice.top_reasons_array().alias("r1")
     )
-    both = b.join(a, "request_id", "full")
+    both = before.join(after, "request_id", "full")
     return both.select(
         "request_id",
         F.coalesce(F.col("p0") == F.col("p1"), F.lit(False)).alias("same_approval"),

@@ -71,6 +71,4 @@ def assert_same_rows(df, con, sql, show=5):
         )
 
 
-def assert_same_columns(df, con, sql):
-    cols = [d[0] for d in con.execute(f"DESCRIBE {sql}").fetchall()] if False else None
-    return cols
+
