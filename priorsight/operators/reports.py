@@ -239,3 +239,66 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("table_name")
+
+
+def payer_benchmark_gap(requests: DataFrame, payers: DataFrame) -> DataFrame:
+    """Actual decision hours and denial rate of each payer beside its published figures.
+
+    Actual figures are over decided current requests; gaps are actual minus
+    published, so a positive response gap means the payer is slower than it
+    claims.
+    """
+    decided = requests.where(is_decided("status"))
+    agg = decided.groupBy("payer_id").agg(
+        F.count(F.lit(1)).alias("decided_requests"),
+        F.sum(hundredths("elapsed_hours")).alias("_hours_sum"),
+        F.count("elapsed_hours").alias("_hours_n"),
+        F.count_if(F.col("status") == DENIED).alias("_denied"),
+    )
+    actual = agg.select(
+        "payer_id",
+        "decided_requests",
+        avg_hours_half_up(F.col("_hours_sum"), F.col("_hours_n")).alias("actual_avg_hrs"),
+        pct_half_up(F.col("_denied"), F.col("decided_requests")).alias("actual_denial_rate_pct"),
+    )
+    dim = payers.select(
+        "payer_id",
+        strip_ws("payer_name").alias("payer_name"),
+        F.col("avg_response_hrs").alias("published_response_hrs"),
+        F.round(F.col("base_denial_rate") * 100, 2).alias("published_denial_rate_pct"),
+    )
+    joined = left_join_dim(actual, dim, "payer_id")
+    return joined.select(
+        "payer_id",
+        "payer_name",
+        "decided_requests",
+        "published_response_hrs",
+        "actual_avg_hrs",
+        F.round(F.col("actual_avg_hrs") - F.col("published_response_hrs"), 2).alias("response_gap_hrs"),
+        "published_denial_rate_pct",
+        "actual_denial_rate_pct",
+        F.round(F.col("actual_denial_rate_pct") - F.col("published_denial_rate_pct"), 2).alias("denial_gap_pct"),
+    )
+
+
+def urgency_compliance(requests: DataFrame) -> DataFrame:
+    """SLA compliance and decision hours of decided current requests per urgency type."""
+    agg = (
+        requests.where(is_decided("status"))
+        .groupBy(urgency_type("is_urgent").alias("urgency_type"))
+        .agg(
+            F.count(F.lit(1)).alias("total_decided"),
+            F.count_if(F.col("sla_breach_flag") == F.lit(False)).alias("within_sla"),
+            F.count_if(F.col("sla_breach_flag")).alias("breached_sla"),
+            F.sum(hundredths("elapsed_hours")).alias("_hours_sum"),
+            F.count("elapsed_hours").alias("_hours_n"),
+        )
+    )
+    return agg.select(
+        "urgency_type",
+        "total_decided",
+        "within_sla",
+        "breached_sla",
+        pct_half_up(F.col("within_sla"), F.col("total_decided")).alias("sla_compliance_pct"),
+        avg_hours_half_up(F.col("_hours_sum"), F.col("_hours_n")).alias("avg_elapsed_hrs"),
+    )

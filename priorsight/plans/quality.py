@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from priorsight.operators import quality
 from priorsight.plans.inputs import table
 from priorsight.plans.sqltext import NORM_STATUS, count_when
+from priorsight.session import job_dir
+from priorsight.sources.storage import replace_table
 
 _TABLES = ("pa_requests", "payers", "procedures", "providers")
 
@@ -46,6 +48,13 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(_tables(spark, data_dir))
 
 
+def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate all 18 rules over the raw tables, store the report and return it."""
+    out = job_dir(spark, data_dir, "quality_report")
+    replace_table(quality.quality_report(_tables(spark, data_dir)), out)
+    return spark.read.parquet(out).select(*quality.REPORT_COLUMNS)
+
+
 CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS occurrences "
     f"FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"

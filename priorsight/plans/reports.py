@@ -71,6 +71,18 @@ def run_approx_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_load_checks(table(spark, data_dir, "pa_requests"))
 
 
+def run_payer_benchmark_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual vs published response time and denial rate per payer."""
+    cols = ["payer_id", "status", "elapsed_hours"]
+    return reports.payer_benchmark_gap(current(spark, data_dir, cols), table(spark, data_dir, "payers"))
+
+
+def run_urgency_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SLA compliance of decided requests, expedited against standard."""
+    cols = ["status", "is_urgent", "sla_breach_flag", "elapsed_hours"]
+    return reports.urgency_compliance(current(spark, data_dir, cols))
+
+
 def run_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and column list of each raw source, ordered by name."""
     return reports.profile_tables({name: table(spark, data_dir, name) for name in SOURCES})
@@ -169,3 +181,25 @@ PROFILE_TABLES_SQL = " UNION ALL ".join(
     for name, schema in sorted(SOURCES.items())
 ) + " ORDER BY table_name"
 
+
+PAYER_BENCHMARK_GAP_SQL = f"""
+WITH {CURRENT},
+a AS (SELECT payer_id, count(*) AS decided_requests, {avg_hours('elapsed_hours')} AS actual_avg_hrs,
+             {pct(count_when("status = 'denied'"), 'count(*)')} AS actual_denial_rate_pct
+      FROM cur WHERE {_DECIDED} GROUP BY payer_id)
+SELECT a.payer_id, {strip('p.payer_name')} AS payer_name, decided_requests,
+       p.avg_response_hrs AS published_response_hrs, actual_avg_hrs,
+       round(actual_avg_hrs - p.avg_response_hrs, 2) AS response_gap_hrs,
+       round(p.base_denial_rate * 100, 2) AS published_denial_rate_pct, actual_denial_rate_pct,
+       round(actual_denial_rate_pct - round(p.base_denial_rate * 100, 2), 2) AS denial_gap_pct
+FROM a LEFT JOIN payers p ON a.payer_id = p.payer_id
+"""
+
+URGENCY_COMPLIANCE_SQL = f"""
+WITH {CURRENT}
+SELECT CASE WHEN is_urgent THEN 'Expedited' ELSE 'Standard' END AS urgency_type, count(*) AS total_decided,
+       {count_when('sla_breach_flag = false')} AS within_sla, {count_when('sla_breach_flag')} AS breached_sla,
+       {pct(count_when('sla_breach_flag = false'), 'count(*)')} AS sla_compliance_pct,
+       {avg_hours('elapsed_hours')} AS avg_elapsed_hrs
+FROM cur WHERE {_DECIDED} GROUP BY 1
+"""
