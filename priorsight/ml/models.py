@@ -30,6 +30,7 @@ from priorsight.functions.exprs import pct_half_up
 from priorsight.ml.features import FEATURES, UNKNOWN_REASON
 from priorsight.ml.metrics import classification_report, roc_auc
 from priorsight.ml.splits import balanced_weights, exact_split, stratified_split
+from priorsight.operators.joins import checked_broadcast
 
 SEED = 42
 
@@ -88,6 +89,7 @@ def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams(
     split = stratified_split(features, "target", 0.2, params.seed)
     rows = features.join(split.select("request_id", "is_test"), "request_id")
     weights = balanced_weights(split)
+    # One row per class (two at most): small by construction.
     train = rows.where(~F.col("is_test")).join(F.broadcast(weights.select("target", "weight")), "target")
     train = assemble(ordered_for_training(train, _partitions(train))).persist()
     forest = RandomForestClassifier(
@@ -146,7 +148,7 @@ def reason_rows(features: DataFrame, train: DataFrame, reason_dict: DataFrame, s
     )
     labelled = denied.withColumn("reason_label", F.coalesce("denial_reason_code", F.lit(UNKNOWN_REASON)))
     labelled = labelled.join(
-        F.broadcast(reason_dict.select(F.col("value").alias("reason_label"), F.col("code").alias("reason_encoded"))),
+        checked_broadcast(reason_dict.select(F.col("value").alias("reason_label"), F.col("code").alias("reason_encoded"))),
         "reason_label",
     )
     return exact_split(labelled, "request_id", (), 0.2, seed)

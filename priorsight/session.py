@@ -37,15 +37,18 @@ def shared_dir(spark: SparkSession) -> str:
     registered as the checkpoint directory; on a cluster it must be set.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        base = tempfile.mkdtemp(prefix="priorsight-")
-        spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+        return base
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    base = tempfile.mkdtemp(prefix="priorsight-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir() or base
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:

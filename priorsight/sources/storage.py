@@ -26,7 +26,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV: no index column, UTC ``yyyy-MM-dd HH:mm:ss`` timestamps, NULL as an empty field."""
+    """Headered CSV: no index column, UTC ``yyyy-MM-dd HH:mm:ss`` timestamps, NULL as an empty field.
+
+    Padding is kept (a padded code must read back padded), and fields with
+    commas, quotes or line breaks are quoted.
+    """
     if single_file:
         df = df.coalesce(1)
     (
@@ -35,6 +39,8 @@ def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> No
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -48,5 +54,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("timeZone", "UTC")
         .option("nullValue", "")
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

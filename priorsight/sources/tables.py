@@ -27,5 +27,7 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("multiLine", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
