@@ -1,0 +1,182 @@
+"""Incremental monitor state kept by a stateful streaming operator.
+
+Each request's latest snapshot lives in Spark's state store, keyed by
+``request_id``.  For every micro-batch the operator emits, per request whose
+current state actually changed, the old row (if any) and the new row; older
+snapshots and repeated deliveries emit nothing.  The micro-batch's changes
+are then stored under its batch id:
+
+* ``changes``: the old/new rows themselves; the current-requests table is the
+  newest ``new`` row of each request (merge on read);
+* ``kpi_deltas`` and ``weekly_deltas``: the additive headline and weekly
+  counts of the new rows minus those of the old rows, so the figures are sums
+  of small per-batch rows;
+* ``watch_changes``: watchlist entries and exits of the changed requests.
+
+The work per micro-batch grows with the micro-batch, not with the table.  A
+replayed batch restores the previous state version, emits the same changes
+and overwrites its own folders, so replays and restarts are harmless.
+"""
+
+from __future__ import annotations
+
+import os
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from priorsight.functions.exprs import normalized_status
+from priorsight.operators.enrich import enrich_requests
+from priorsight.operators.marts import (
+    WATCHLIST_COLUMNS,
+    WEEKLY_PARTS,
+    watchlist_condition,
+    weekly_counts,
+    weekly_from_counts,
+)
+from priorsight.operators.monitor import KPI_PARTS, kpi_counts, kpis_from_counts
+from priorsight.sources.schemas import PA_REQUESTS, REQUEST_COLUMNS
+from priorsight.sources.storage import table_exists
+
+STATE_SCHEMA = StructType([StructField("_ts", LongType(), True), *PA_REQUESTS.fields])
+CHANGE_SCHEMA = StructType([StructField("kind", StringType(), True), *STATE_SCHEMA.fields])
+_STATE_FIELDS = STATE_SCHEMA.fieldNames()
+_CHANGE_FIELDS = CHANGE_SCHEMA.fieldNames()
+
+
+def change_function(state_fields: list[str], change_fields: list[str]):
+    """The per-request state function, built as a closure.
+
+    Everything it needs is inside the closure, so it ships to executors by
+    value and runs there without this package being installed.
+    """
+
+    def latest_changes(key, batches, state):
+        import pandas as pd
+
+        def plain(value):
+            if value is None:
+                return None
+            if isinstance(value, pd.Timestamp):
+                return None if pd.isna(value) else value.to_pydatetime()
+            try:
+                if pd.isna(value):
+                    return None
+            except (TypeError, ValueError):
+                pass
+            return value.item() if hasattr(value, "item") else value
+
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows["_ts"].idxmax()]
+        new = {c: plain(best[c]) for c in state_fields}
+        out = []
+        if state.exists:
+            old = dict(zip(state_fields, state.get))
+            if old["_ts"] >= new["_ts"]:
+                return
+            out.append({"kind": "old", **old})
+        state.update(tuple(new[c] for c in state_fields))
+        out.append({"kind": "new", **new})
+        yield pd.DataFrame(out, columns=change_fields)
+
+    return latest_changes
+
+
+def request_changes(snapshots: DataFrame) -> DataFrame:
+    """Streaming old/new rows of requests whose current snapshot changed."""
+    keyed = snapshots.select(F.unix_micros("created_at").alias("_ts"), *REQUEST_COLUMNS)
+    return keyed.groupBy("request_id").applyInPandasWithState(
+        change_function(list(_STATE_FIELDS), list(_CHANGE_FIELDS)),
+        CHANGE_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+class MonitorChangeLog:
+    """Per-batch folders of request changes and the monitor figures derived from them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.paths = {name: os.path.join(root, name) for name in ("changes", "kpi_deltas", "weekly_deltas", "watch_changes")}
+
+    def _batch(self, name: str, batch_id: int) -> str:
+        return os.path.join(self.paths[name], f"batch_id={batch_id}")
+
+    def record(
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        payers: DataFrame | None = None,
+        procedures: DataFrame | None = None,
+        providers: DataFrame | None = None,
+    ) -> None:
+        """Store one micro-batch's changes and, given the dimensions, the derived deltas."""
+        changes.write.mode("overwrite").parquet(self._batch("changes", batch_id))
+        if payers is None or procedures is None or providers is None:
+            return
+        stored = self.spark.read.schema(CHANGE_SCHEMA).parquet(self._batch("changes", batch_id))
+        rows = stored.withColumn("status", normalized_status("status"))
+        new, old = rows.where(F.col("kind") == "new"), rows.where(F.col("kind") == "old")
+
+        def signed(df: DataFrame, sign: int, parts, *keys: str) -> DataFrame:
+            return df.select(*keys, *[(F.coalesce(F.col(c), F.lit(0)) * F.lit(sign)).alias(c) for c in parts])
+
+        kpis = signed(kpi_counts(new), 1, KPI_PARTS).unionByName(signed(kpi_counts(old), -1, KPI_PARTS))
+        kpis.agg(*[F.sum(c).alias(c) for c in KPI_PARTS]).write.mode("overwrite").parquet(self._batch("kpi_deltas", batch_id))
+
+        weekly = signed(weekly_counts(new), 1, WEEKLY_PARTS, "submission_week").unionByName(
+            signed(weekly_counts(old), -1, WEEKLY_PARTS, "submission_week")
+        )
+        weekly.groupBy("submission_week").agg(*[F.sum(c).alias(c) for c in WEEKLY_PARTS]).write.mode("overwrite").parquet(
+            self._batch("weekly_deltas", batch_id)
+        )
+
+        was_watched = old.where(watchlist_condition()).select("request_id").withColumn("_was", F.lit(True))
+        candidates = new.join(was_watched, "request_id", "left").withColumn("on_watch", F.coalesce(watchlist_condition(), F.lit(False)))
+        touched = candidates.where(F.col("on_watch") | F.col("_was").isNotNull())
+        enriched = enrich_requests(touched.select(*REQUEST_COLUMNS), payers, procedures, providers)
+        entries = enriched.select(*WATCHLIST_COLUMNS).join(touched.select("request_id", "_ts", "on_watch"), "request_id")
+        entries.write.mode("overwrite").parquet(self._batch("watch_changes", batch_id))
+
+    # ----------------------------------------------------------- read side
+
+    def _read(self, name: str) -> DataFrame | None:
+        path = self.paths[name]
+        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
+
+    def current(self) -> DataFrame:
+        changes = self._read("changes")
+        if changes is None:
+            return self.spark.createDataFrame([], PA_REQUESTS)
+        new = changes.where(F.col("kind") == "new").select("_ts", *REQUEST_COLUMNS)
+        return _latest_by_ts(new)
+
+    def headline_kpis(self) -> DataFrame:
+        deltas = self._read("kpi_deltas")
+        if deltas is None:
+            return kpis_from_counts(kpi_counts(self.spark.createDataFrame([], PA_REQUESTS)))
+        return kpis_from_counts(deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_PARTS]))
+
+    def weekly_compliance(self) -> DataFrame:
+        deltas = self._read("weekly_deltas")
+        totals = deltas.groupBy("submission_week").agg(*[F.sum(c).alias(c) for c in WEEKLY_PARTS])
+        return weekly_from_counts(totals.where(F.col("total_decided") > 0))
+
+    def watchlist(self) -> DataFrame:
+        entries = self._read("watch_changes")
+        latest = _latest_by_ts(entries.select("_ts", "on_watch", *WATCHLIST_COLUMNS), [*WATCHLIST_COLUMNS, "on_watch"])
+        return (
+            latest.where(F.col("on_watch"))
+            .select(*WATCHLIST_COLUMNS)
+            .orderBy(F.col("hours_until_breach").asc_nulls_last(), F.col("days_pending").desc_nulls_last(), "request_id")
+        )
+
+
+def _latest_by_ts(df: DataFrame, columns=REQUEST_COLUMNS) -> DataFrame:
+    packed = F.struct(F.col("_ts"), *[F.col(c) for c in columns if c != "request_id"])
+    latest = df.groupBy("request_id").agg(F.max(packed).alias("_l"))
+    return latest.select(*[F.col("request_id") if c == "request_id" else F.col(f"_l.{c}").alias(c) for c in columns])
