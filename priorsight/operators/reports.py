@@ -165,8 +165,8 @@ def outcome_distribution(requests: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("pos"), F.lit(name).alias("outcome"), F.col(name).alias("request_count"))
-                    for i, name in enumerate(("approved", "denied", "pending", "breached"))
+                    F.struct(F.lit(name).alias("outcome"), F.col(name).alias("request_count"))
+                    for name in ("approved", "denied", "pending", "breached")
                 ]
             )
         ).alias("o"),

@@ -11,7 +11,7 @@ from priorsight.plans.inputs import current, table
 from priorsight.plans.sqltext import CURRENT, NORM_STATUS, strip
 from priorsight.policy import DEFAULT_AS_OF
 
-# Load stamp used when a job is not given one: the data's reference clock,
+# Load stamp used when a job is not given one: the data's as-of clock,
 # which keeps reruns of the sample jobs byte-for-byte repeatable.
 DEFAULT_LOADED_AT = DEFAULT_AS_OF
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-# The reference clock of the sample data: every snapshot age is measured
-# against this instant unless a caller passes another one.
+# The as-of clock of the sample extracts: snapshot ages are measured against
+# this instant unless a caller passes another one.
 DEFAULT_AS_OF = datetime(2026, 3, 30, 0, 0, 0, tzinfo=timezone.utc)
 
 
