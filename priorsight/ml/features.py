@@ -123,8 +123,12 @@ def _calendar_features(ts: str = "submitted_at") -> dict[str, F.Column]:
     }
 
 
-def request_features(train: DataFrame, dicts: DataFrame | None = None) -> DataFrame:
-    """The ten numeric features and the label of each usable training row."""
+def request_features(train: DataFrame, dicts: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The ten numeric features and the label of each usable training row.
+
+    ``carry`` names extra training columns to keep after the label (the reason
+    model carries ``denial_reason_code`` this way instead of joining it back).
+    """
     rows = usable_rows(train)
     if dicts is None:
         dicts = label_dictionaries(rows)
@@ -145,6 +149,7 @@ def request_features(train: DataFrame, dicts: DataFrame | None = None) -> DataFr
         cal["day_of_week"].alias("day_of_week"),
         cal["is_weekend"].alias("is_weekend"),
         "target",
+        *carry,
     )
 
 

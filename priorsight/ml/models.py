@@ -141,11 +141,9 @@ def approval_report(rows: DataFrame, test: DataFrame) -> DataFrame:
     return size_rows.unionByName(auc_row).unionByName(accuracy).unionByName(metric_rows)
 
 
-def reason_rows(features: DataFrame, train: DataFrame, reason_dict: DataFrame, seed: int = SEED) -> DataFrame:
-    """Denied feature rows with their encoded reason label and an unstratified split."""
-    denied = features.where(F.col("target") == 0).join(
-        train.select("request_id", "denial_reason_code"), "request_id", "left"
-    )
+def reason_rows(features: DataFrame, reason_dict: DataFrame, seed: int = SEED) -> DataFrame:
+    """Denied feature rows (carrying denial_reason_code) with encoded label and an unstratified split."""
+    denied = features.where(F.col("target") == 0)
     labelled = denied.withColumn("reason_label", F.coalesce("denial_reason_code", F.lit(UNKNOWN_REASON)))
     labelled = labelled.join(
         checked_broadcast(reason_dict.select(F.col("value").alias("reason_label"), F.col("code").alias("reason_encoded"))),

@@ -41,10 +41,10 @@ def dictionaries(spark: SparkSession, data_dir: str, train: DataFrame | None = N
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(training set, dictionaries, feature rows), the last two computed once."""
+    """(training set, dictionaries, feature rows carrying denial_reason_code)."""
     train = training(spark, data_dir)
     dicts = dictionaries(spark, data_dir, train)
-    return train, dicts, features.request_features(train, dicts)
+    return train, dicts, features.request_features(train, dicts, carry=("denial_reason_code",))
 
 
 def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten numeric features and the label of every usable training row."""
-    return feature_rows(spark, data_dir)[2]
+    return feature_rows(spark, data_dir)[2].drop("denial_reason_code")
 
 
 def run_label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,8 @@ def run_balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reason_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, dicts, feats = feature_rows(spark, data_dir)
-    return models.reason_rows(feats, train, features.dictionary(dicts, "reason", "value", "code").select(
-        F.col("value"), F.col("code")
-    ))
+    _, dicts, feats = feature_rows(spark, data_dir)
+    return models.reason_rows(feats, dicts.where(F.col("dictionary") == "reason").select("value", "code"))
 
 
 def run_reason_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +181,8 @@ def bundle_dir(spark: SparkSession, data_dir: str) -> str:
 
 def run_train_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the approval forest, evaluate it on the stratified hold-out, store the bundle part."""
-    train, dicts, feats = feature_rows(spark, data_dir)
-    feats = materialize(feats)
+    _, dicts, feats = feature_rows(spark, data_dir)
+    feats = materialize(feats.drop("denial_reason_code"))
     model, report = models.train_approval(feats)
     out = bundle_dir(spark, data_dir)
     models.save_approval_part(
@@ -200,10 +198,8 @@ def run_train_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_train_reason_model(spark: SparkSession, data_dir: str, params: models.ReasonParams = models.ReasonParams()) -> DataFrame:
     """Train the multiclass reason model on denied rows and store it with its report."""
-    train, dicts, feats = feature_rows(spark, data_dir)
-    rows = materialize(
-        models.reason_rows(feats, train, dicts.where(F.col("dictionary") == "reason").select("value", "code"))
-    )
+    _, dicts, feats = feature_rows(spark, data_dir)
+    rows = materialize(models.reason_rows(feats, dicts.where(F.col("dictionary") == "reason").select("value", "code")))
     labels = [r["value"] for r in dicts.where(F.col("dictionary") == "reason").orderBy("code").collect()]
     model = models.train_reason(rows, len(labels), params)
     out = bundle_dir(spark, data_dir)

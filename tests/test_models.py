@@ -1,4 +1,8 @@
-"""Model properties on a small sample: probabilities, importances, bundle round trip."""
+"""Model properties on a small sample: probabilities, importances, bundle round trip.
+
+A 20-tree forest and 3 boosting stages keep these tests quick; the properties
+checked (ranges, sums, identical scores after reload) do not depend on size.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +19,9 @@ from priorsight.plans.inputs import table
 @pytest.fixture(scope="module")
 def trained(spark, sf_small):
     train, dicts, feats = ml_jobs.feature_rows(spark, sf_small)
-    approval, report = models.train_approval(feats, models.ApprovalParams(num_trees=20))
+    approval, report = models.train_approval(feats.drop("denial_reason_code"), models.ApprovalParams(num_trees=20))
     reason_dict = dicts.where(F.col("dictionary") == "reason").select("value", "code")
-    rows = models.reason_rows(feats, train, reason_dict)
+    rows = models.reason_rows(feats, reason_dict)
     labels = [r.value for r in reason_dict.orderBy("code").collect()]
     reason = models.train_reason(rows, len(labels), models.ReasonParams(stages=3))
     bundle = models.ModelBundle(
