@@ -50,7 +50,8 @@ class ReasonParams:
     max_depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
-    parallelism: int = 8
+    # Binary models fitted at once; None fits every reason's model concurrently.
+    parallelism: int | None = None
 
 
 def assemble(df: DataFrame) -> DataFrame:
@@ -190,7 +191,8 @@ def train_reason(rows: DataFrame, n_classes: int, params: ReasonParams = ReasonP
         stepSize=params.learning_rate,
         seed=params.seed,
     )
-    ovr = OneVsRest(classifier=gbt, labelCol="reason_encoded", featuresCol="features", parallelism=params.parallelism)
+    parallel = params.parallelism or max(1, n_classes)
+    ovr = OneVsRest(classifier=gbt, labelCol="reason_encoded", featuresCol="features", parallelism=parallel)
     model = ovr.fit(train)
     train.unpersist()
     return model
