@@ -143,40 +143,138 @@ class MonitorChangeLog:
         entries.write.mode("overwrite").parquet(self._batch("watch_changes", batch_id))
 
     # ----------------------------------------------------------- read side
+    #
+    # Reads combine the newest compacted snapshot (if any) with the batches
+    # recorded after it; partition pruning on batch_id skips the older ones.
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _compacted_upto(self) -> int | None:
+        path = os.path.join(self.root, "compactions")
+        if not table_exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).agg(F.max("upto")).first()[0]
+
+    def _since(self, name: str, upto: int | None) -> DataFrame | None:
         path = self.paths[name]
-        return self.spark.read.parquet(path) if table_exists(self.spark, path) else None
+        if not table_exists(self.spark, path):
+            return None
+        df = self.spark.read.parquet(path)
+        return df if upto is None else df.where(F.col("batch_id") > F.lit(upto))
+
+    def _snapshot(self, name: str, upto: int | None) -> DataFrame | None:
+        if upto is None:
+            return None
+        return self.spark.read.parquet(os.path.join(self.root, "compacted", f"upto={upto}", name))
+
+    def _combined(self, name: str, columns: list[str], upto: int | None) -> DataFrame | None:
+        parts = [df.select(*columns) for df in (self._snapshot(name, upto), self._since(name, upto)) if df is not None]
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _current_rows(self, upto: int | None) -> DataFrame | None:
+        snap = self._snapshot("changes", upto)
+        recent = self._since("changes", upto)
+        recent = None if recent is None else recent.where(F.col("kind") == "new").select("_ts", *REQUEST_COLUMNS)
+        parts = [df for df in (snap, recent) if df is not None]
+        if not parts:
+            return None
+        return _latest_by_ts(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]), ["_ts", *REQUEST_COLUMNS])
 
     def current(self) -> DataFrame:
-        changes = self._read("changes")
-        if changes is None:
+        rows = self._current_rows(self._compacted_upto())
+        if rows is None:
             return self.spark.createDataFrame([], PA_REQUESTS)
-        new = changes.where(F.col("kind") == "new").select("_ts", *REQUEST_COLUMNS)
-        return _latest_by_ts(new)
+        return rows.select(*REQUEST_COLUMNS)
+
+    def _kpi_totals(self, upto: int | None) -> DataFrame | None:
+        deltas = self._combined("kpi_deltas", KPI_PARTS, upto)
+        return None if deltas is None else deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_PARTS])
 
     def headline_kpis(self) -> DataFrame:
-        deltas = self._read("kpi_deltas")
-        if deltas is None:
+        totals = self._kpi_totals(self._compacted_upto())
+        if totals is None:
             return kpis_from_counts(kpi_counts(self.spark.createDataFrame([], PA_REQUESTS)))
-        return kpis_from_counts(deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_PARTS]))
+        return kpis_from_counts(totals)
+
+    def _weekly_totals(self, upto: int | None) -> DataFrame:
+        deltas = self._combined("weekly_deltas", ["submission_week", *WEEKLY_PARTS], upto)
+        if deltas is None:
+            return weekly_counts(self.spark.createDataFrame([], PA_REQUESTS))
+        return deltas.groupBy("submission_week").agg(*[F.sum(c).alias(c) for c in WEEKLY_PARTS])
 
     def weekly_compliance(self) -> DataFrame:
-        deltas = self._read("weekly_deltas")
-        totals = deltas.groupBy("submission_week").agg(*[F.sum(c).alias(c) for c in WEEKLY_PARTS])
+        totals = self._weekly_totals(self._compacted_upto())
         return weekly_from_counts(totals.where(F.col("total_decided") > 0))
 
+    def _watch_latest(self, upto: int | None) -> DataFrame:
+        columns = ["_ts", "on_watch", *WATCHLIST_COLUMNS]
+        entries = self._combined("watch_changes", columns, upto)
+        if entries is None:
+            empty = self.spark.createDataFrame([], PA_REQUESTS)
+            return empty.select(*[F.lit(None).alias(c) for c in columns]).where(F.lit(False))
+        return _latest_by_ts(entries, [*WATCHLIST_COLUMNS, "_ts", "on_watch"]).where(F.col("on_watch"))
+
     def watchlist(self) -> DataFrame:
-        entries = self._read("watch_changes")
-        latest = _latest_by_ts(entries.select("_ts", "on_watch", *WATCHLIST_COLUMNS), [*WATCHLIST_COLUMNS, "on_watch"])
         return (
-            latest.where(F.col("on_watch"))
+            self._watch_latest(self._compacted_upto())
             .select(*WATCHLIST_COLUMNS)
             .orderBy(F.col("hours_until_breach").asc_nulls_last(), F.col("days_pending").desc_nulls_last(), "request_id")
         )
 
+    def compact(self) -> int | None:
+        """Fold every recorded batch into one snapshot so reads skip the batch folders.
+
+        Writes the current rows, KPI and weekly totals and the live watchlist
+        entries as of the last recorded batch, then notes that batch id.
+        Running it again with no new batches writes the same snapshot.
+        """
+        changes = self._since("changes", None)
+        if changes is None:
+            return None
+        upto = changes.agg(F.max("batch_id")).first()[0]
+        before = self._compacted_upto()
+        out = os.path.join(self.root, "compacted", f"upto={upto}")
+        bounded = {name: self._combined_upto(name, before, upto) for name in ("kpi_deltas", "weekly_deltas")}
+        current = self._current_rows_upto(before, upto)
+        current.write.mode("overwrite").parquet(os.path.join(out, "changes"))
+        bounded["kpi_deltas"].agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_PARTS]).write.mode(
+            "overwrite"
+        ).parquet(os.path.join(out, "kpi_deltas"))
+        bounded["weekly_deltas"].groupBy("submission_week").agg(*[F.sum(c).alias(c) for c in WEEKLY_PARTS]).write.mode(
+            "overwrite"
+        ).parquet(os.path.join(out, "weekly_deltas"))
+        watch = self._combined_upto("watch_changes", before, upto)
+        _latest_by_ts(watch, [*WATCHLIST_COLUMNS, "_ts", "on_watch"]).where(F.col("on_watch")).write.mode(
+            "overwrite"
+        ).parquet(os.path.join(out, "watch_changes"))
+        self.spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").parquet(
+            os.path.join(self.root, "compactions")
+        )
+        return upto
+
+    def _bounded(self, name: str, before: int | None, upto: int) -> DataFrame | None:
+        recent = self._since(name, before)
+        return None if recent is None else recent.where(F.col("batch_id") <= F.lit(upto))
+
+    def _combined_upto(self, name: str, before: int | None, upto: int) -> DataFrame:
+        columns = {
+            "kpi_deltas": KPI_PARTS,
+            "weekly_deltas": ["submission_week", *WEEKLY_PARTS],
+            "watch_changes": ["_ts", "on_watch", *WATCHLIST_COLUMNS],
+        }[name]
+        parts = [df.select(*columns) for df in (self._snapshot(name, before), self._bounded(name, before, upto)) if df is not None]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _current_rows_upto(self, before: int | None, upto: int) -> DataFrame:
+        recent = self._bounded("changes", before, upto).where(F.col("kind") == "new").select("_ts", *REQUEST_COLUMNS)
+        snap = self._snapshot("changes", before)
+        rows = recent if snap is None else snap.unionByName(recent)
+        return _latest_by_ts(rows, ["_ts", *REQUEST_COLUMNS])
+
 
 def _latest_by_ts(df: DataFrame, columns=REQUEST_COLUMNS) -> DataFrame:
-    packed = F.struct(F.col("_ts"), *[F.col(c) for c in columns if c != "request_id"])
+    """Newest row per request_id by ``_ts``, with ``columns`` in order."""
+    carried = [c for c in columns if c not in ("request_id", "_ts")]
+    packed = F.struct(F.col("_ts"), *[F.col(c) for c in carried])
     latest = df.groupBy("request_id").agg(F.max(packed).alias("_l"))
     return latest.select(*[F.col("request_id") if c == "request_id" else F.col(f"_l.{c}").alias(c) for c in columns])
