@@ -118,7 +118,9 @@ class MonitorChangeLog:
         changes.write.mode("overwrite").parquet(self._batch("changes", batch_id))
         if payers is None or procedures is None or providers is None:
             return
-        stored = self.spark.read.schema(CHANGE_SCHEMA).parquet(self._batch("changes", batch_id))
+        # Read back through the micro-batch's own session, so the per-batch jobs
+        # use the stream's settings (such as its partition count).
+        stored = changes.sparkSession.read.schema(CHANGE_SCHEMA).parquet(self._batch("changes", batch_id))
         rows = stored.withColumn("status", normalized_status("status"))
         new, old = rows.where(F.col("kind") == "new"), rows.where(F.col("kind") == "old")
 
