@@ -42,6 +42,9 @@ class ApprovalParams:
     min_instances_per_node: int = 20
     feature_subset: str = "sqrt"
     seed: int = SEED
+    # Each partition ships split statistics for every open node per tree level, so
+    # partitions should be large; measured best near one partition per core at 25,000 rows.
+    rows_per_partition: int = 25_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,8 @@ class ReasonParams:
     seed: int = SEED
     # Binary models fitted at once; None fits every reason's model concurrently.
     parallelism: int | None = None
+    # Each boosting stage runs several small jobs: few partitions keep that overhead low.
+    rows_per_partition: int = 50_000
 
 
 def assemble(df: DataFrame) -> DataFrame:
@@ -63,14 +68,13 @@ def ordered_for_training(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions, "request_id").sortWithinPartitions("request_id")
 
 
-ROWS_PER_TRAINING_PARTITION = 50_000
 MAX_TRAINING_PARTITIONS = 4_096
 
 
-def _partitions(rows: DataFrame) -> int:
+def _partitions(rows: DataFrame, rows_per_partition: int) -> int:
     """Training partitions from the row count alone, so reruns see the same layout."""
     n = rows.count()
-    return max(1, min(-(-n // ROWS_PER_TRAINING_PARTITION), MAX_TRAINING_PARTITIONS))
+    return max(1, min(-(-n // rows_per_partition), MAX_TRAINING_PARTITIONS))
 
 
 def approval_probability(model: RandomForestClassificationModel, features: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams(
     weights = balanced_weights(split)
     # One row per class (two at most): small by construction.
     train = rows.where(~F.col("is_test")).join(F.broadcast(weights.select("target", "weight")), "target")
-    train = assemble(ordered_for_training(train, _partitions(train))).persist()
+    train = assemble(ordered_for_training(train, _partitions(train, params.rows_per_partition))).persist()
     forest = RandomForestClassifier(
         featuresCol="features",
         labelCol="target",
@@ -178,7 +182,7 @@ def train_reason(rows: DataFrame, n_classes: int, params: ReasonParams = ReasonP
     """
     spark = rows.sparkSession
     part = rows.where(~F.col("is_test"))
-    train = assemble(ordered_for_training(part, _partitions(part)))
+    train = assemble(ordered_for_training(part, _partitions(part, params.rows_per_partition)))
     label_meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "reason_encoded"}}
     train = train.withColumn(
         "reason_encoded", F.col("reason_encoded").cast("double").alias("reason_encoded", metadata=label_meta)

@@ -95,8 +95,7 @@ def run_reason_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report at the 0.5 cut, with the feed's upstream score as approval probability."""
-    cols = [*TRAIN_REQUEST_COLUMNS, "auto_approve_score"]
-    scored = current(spark, data_dir, cols).where(F.col("status").isin("approved", "denied")).select(
+    scored = current(spark, data_dir, ["status", "auto_approve_score"]).where(F.col("status").isin("approved", "denied")).select(
         (F.col("status") == "approved").cast("int").alias("target"),
         (F.col("auto_approve_score") >= 0.5).cast("int").alias("prediction"),
     )
