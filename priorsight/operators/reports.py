@@ -302,3 +302,36 @@ def urgency_compliance(requests: DataFrame) -> DataFrame:
         pct_half_up(F.col("within_sla"), F.col("total_decided")).alias("sla_compliance_pct"),
         avg_hours_half_up(F.col("_hours_sum"), F.col("_hours_n")).alias("avg_elapsed_hrs"),
     )
+
+
+def provider_summary(requests: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per submitting provider: requests, denials, decisions and SLA breaches with rates.
+
+    Requests are counted per provider_npi first; provider attributes are then
+    joined to that aggregate, which has one row per provider.
+    """
+    agg = requests.groupBy("provider_npi").agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count_if(F.col("status") == DENIED).alias("total_denied"),
+        F.count_if(is_decided("status")).alias("decided"),
+        F.count_if(F.col("sla_breach_flag")).alias("total_sla_breaches"),
+    )
+    dim = providers.select(
+        "provider_npi",
+        strip_ws("provider_name").alias("provider_name"),
+        strip_ws("specialty").alias("provider_specialty"),
+        strip_ws("organization").alias("organization"),
+    )
+    joined = left_join_dim(agg, dim, "provider_npi")
+    return joined.select(
+        "provider_npi",
+        "provider_name",
+        "provider_specialty",
+        "organization",
+        "total_requests",
+        "total_denied",
+        pct_half_up(F.col("total_denied"), F.col("total_requests")).alias("denial_rate_pct"),
+        "decided",
+        "total_sla_breaches",
+        pct_half_up(F.col("total_sla_breaches"), F.col("decided")).alias("sla_breach_rate_pct"),
+    )

@@ -83,6 +83,12 @@ def run_urgency_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.urgency_compliance(current(spark, data_dir, cols))
 
 
+def run_provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, denial rate and SLA breach rate per submitting provider."""
+    cols = ["provider_npi", "status", "sla_breach_flag"]
+    return reports.provider_summary(current(spark, data_dir, cols), table(spark, data_dir, "providers"))
+
+
 def run_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and column list of each raw source, ordered by name."""
     return reports.profile_tables({name: table(spark, data_dir, name) for name in SOURCES})
@@ -203,3 +209,15 @@ SELECT CASE WHEN is_urgent THEN 'Expedited' ELSE 'Standard' END AS urgency_type,
        {avg_hours('elapsed_hours')} AS avg_elapsed_hrs
 FROM cur WHERE {_DECIDED} GROUP BY 1
 """
+
+PROVIDER_SUMMARY_SQL = f"""
+WITH {CURRENT},
+a AS (SELECT provider_npi, count(*) AS total_requests, {count_when("status = 'denied'")} AS total_denied,
+             {count_when(_DECIDED)} AS decided, {count_when('sla_breach_flag')} AS total_sla_breaches
+      FROM cur GROUP BY provider_npi)
+SELECT a.provider_npi, {strip('p.provider_name')} AS provider_name, {strip('p.specialty')} AS provider_specialty,
+       {strip('p.organization')} AS organization, total_requests, total_denied,
+       {pct('total_denied', 'total_requests')} AS denial_rate_pct, decided, total_sla_breaches,
+       {pct('total_sla_breaches', 'decided')} AS sla_breach_rate_pct
+FROM a LEFT JOIN providers p ON a.provider_npi = p.provider_npi
+"""
