@@ -184,6 +184,7 @@ def run_train_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = materialize(feats.drop("denial_reason_code"))
     model, report = models.train_approval(feats)
     out = bundle_dir(spark, data_dir)
+    _forget(spark, data_dir)
     models.save_approval_part(
         out,
         model,
@@ -202,19 +203,33 @@ def run_train_reason_model(spark: SparkSession, data_dir: str, params: models.Re
     labels = [r["value"] for r in dicts.where(F.col("dictionary") == "reason").orderBy("code").collect()]
     model = models.train_reason(rows, len(labels), params)
     out = bundle_dir(spark, data_dir)
+    _forget(spark, data_dir)
     report = models.reason_report(rows, model, labels)
     models.save_reason_part(out, model, report)
     return spark.read.parquet(os.path.join(out, "reason_report"))
 
 
+# Bundles loaded in this process, per Spark application and bundle folder.
+# Training jobs drop their folder's entry when they rewrite the bundle.
+_LOADED: dict[tuple[str, str], models.ModelBundle] = {}
+
+
+def _forget(spark: SparkSession, data_dir: str) -> None:
+    _LOADED.pop((spark.sparkContext.applicationId, bundle_dir(spark, data_dir)), None)
+
+
 def ensure_bundle(spark: SparkSession, data_dir: str) -> models.ModelBundle:
     """The stored bundle for this input, training whichever part is missing."""
     out = bundle_dir(spark, data_dir)
+    key = (spark.sparkContext.applicationId, out)
+    if key in _LOADED:
+        return _LOADED[key]
     if not models.has_approval_part(spark, out):
         run_train_approval_model(spark, data_dir)
     if not models.has_reason_part(spark, out):
         run_train_reason_model(spark, data_dir)
-    return models.load_bundle(spark, out)
+    _LOADED[key] = models.load_bundle(spark, out)
+    return _LOADED[key]
 
 
 def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
