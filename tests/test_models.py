@@ -66,3 +66,17 @@ def test_bundle_round_trip_scores_identically(spark, sf_small, trained):
     a = {r.request_id: (r.approval_probability, r.reason_probabilities) for r in models.score(bundle, feats).collect()}
     b = {r.request_id: (r.approval_probability, r.reason_probabilities) for r in models.score(again, feats).collect()}
     assert a == b
+
+
+def test_candidate_scores_follow_their_laws(spark, sf_small, trained):
+    bundle, _, _, _ = trained
+    scored = ml_jobs.scored_candidates(models.score(bundle, ml_jobs.candidate_features(spark, sf_small, bundle)))
+    rows = scored.collect()
+    assert len(rows) == table(spark, sf_small, "auth_candidates").count()
+    for r in rows:
+        assert 0.0 <= r.approval_probability <= 1.0
+        assert r.approval_pct + r.denial_pct in (99, 100)
+        band = "likely" if r.approval_probability >= 0.70 else "borderline" if r.approval_probability >= 0.47 else "high_risk"
+        assert r.verdict == band
+        reasons = [r.reason_1, r.reason_2, r.reason_3]
+        assert None not in reasons and len(set(reasons)) == 3
