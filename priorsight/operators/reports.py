@@ -335,3 +335,39 @@ def provider_summary(requests: DataFrame, providers: DataFrame) -> DataFrame:
         "total_sla_breaches",
         pct_half_up(F.col("total_sla_breaches"), F.col("decided")).alias("sla_breach_rate_pct"),
     )
+
+
+# Bands of hours left before a pending request's deadline, in display order:
+# (label, lower bound exclusive, upper bound inclusive); None means unbounded.
+AGING_BANDS = (
+    ("overdue", None, 0),
+    ("0-12h", 0, 12),
+    ("12-24h", 12, 24),
+    ("24-48h", 24, 48),
+    ("over 48h", 48, None),
+)
+
+
+def pending_aging_buckets(requests: DataFrame) -> DataFrame:
+    """Pending current requests per payer and band of hours left before the deadline.
+
+    Hours left is the limit minus the stored age; a request with no stored age
+    falls in the band ``unknown``.  Bands with no request have no row.
+    """
+    left = F.col("sla_limit_hours") - F.col("days_pending")
+    band = F.when(left.isNull(), F.lit("unknown"))
+    order = F.when(left.isNull(), F.lit(len(AGING_BANDS) + 1))
+    for position, (label, low, high) in enumerate(AGING_BANDS, start=1):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (left > F.lit(low))
+        if high is not None:
+            cond = cond & (left <= F.lit(high))
+        band = band.when(cond, F.lit(label))
+        order = order.when(cond, F.lit(position))
+    return (
+        requests.where(F.col("status") == PENDING)
+        .groupBy("payer_id", band.alias("aging_band"), order.alias("band_order"))
+        .agg(F.count(F.lit(1)).alias("pending_count"))
+        .select("payer_id", "aging_band", F.col("band_order").cast("int").alias("band_order"), "pending_count")
+    )

@@ -89,6 +89,12 @@ def run_provider_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.provider_summary(current(spark, data_dir, cols), table(spark, data_dir, "providers"))
 
 
+def run_pending_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending requests per payer by hours left before their deadline."""
+    cols = ["payer_id", "status", "sla_limit_hours", "days_pending"]
+    return reports.pending_aging_buckets(current(spark, data_dir, cols))
+
+
 def run_profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and column list of each raw source, ordered by name."""
     return reports.profile_tables({name: table(spark, data_dir, name) for name in SOURCES})
@@ -221,3 +227,15 @@ SELECT a.provider_npi, {strip('p.provider_name')} AS provider_name, {strip('p.sp
        {pct('total_sla_breaches', 'decided')} AS sla_breach_rate_pct
 FROM a LEFT JOIN providers p ON a.provider_npi = p.provider_npi
 """
+
+PENDING_AGING_BUCKETS_SQL = f"""
+WITH {CURRENT},
+p AS (SELECT payer_id, sla_limit_hours - days_pending AS h FROM cur WHERE status = 'pending')
+SELECT payer_id,
+       CASE WHEN h IS NULL THEN 'unknown' WHEN h <= 0 THEN 'overdue' WHEN h <= 12 THEN '0-12h'
+            WHEN h <= 24 THEN '12-24h' WHEN h <= 48 THEN '24-48h' ELSE 'over 48h' END AS aging_band,
+       CAST(CASE WHEN h IS NULL THEN 6 WHEN h <= 0 THEN 1 WHEN h <= 12 THEN 2 WHEN h <= 24 THEN 3
+            WHEN h <= 48 THEN 4 ELSE 5 END AS INTEGER) AS band_order,
+       count(*) AS pending_count
+FROM p GROUP BY ALL
+"""
