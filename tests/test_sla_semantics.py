@@ -154,3 +154,13 @@ def test_age_rounds_half_up_at_eighteen_seconds(spark):
     rows = [request("REQ1", status="pending", elapsed_hours=None, submitted_at=AS_OF - timedelta(seconds=18))]
     reqs = normalize_request_status(requests_df(spark, rows))
     assert sla.sla_clock(reqs, AS_OF).select(F.col("age_hours")).first()[0] == 0.01
+
+
+def test_aging_band_edges(spark):
+    from priorsight.operators.reports import pending_aging_buckets
+
+    ages = {"R0": 72.0, "R1": 60.0, "R2": 59.99, "R3": 24.0, "R4": 23.99, "R5": None, "R6": 80.0}
+    rows = [request(rid, status="pending", elapsed_hours=None, days_pending=age) for rid, age in ages.items()]
+    reqs = normalize_request_status(current_requests(requests_df(spark, rows)))
+    got = {r.aging_band: r.pending_count for r in pending_aging_buckets(reqs).collect()}
+    assert got == {"overdue": 2, "0-12h": 1, "12-24h": 1, "24-48h": 1, "over 48h": 1, "unknown": 1}
