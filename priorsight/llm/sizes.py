@@ -22,6 +22,6 @@ def small_enough(table: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
         elif kind == "array":
             widths.append(F.greatest(F.size(field.name), F.lit(0)) * 32 + 16)
         else:
-            widths.append(F.lit(8))
+            widths.append(F.lit(64 if kind == "struct" else 8))
     total = table.agg(F.sum(sum(widths, F.lit(16)).cast("long"))).first()[0] or 0
     return F.broadcast(table) if total <= most else table

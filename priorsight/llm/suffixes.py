@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -254,50 +255,38 @@ def _reach_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # Removal
 
 
-def _merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], end))
+def _cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
+    """What is left of ``data`` without the spans, and how many runs they cover; spans that touch are one run."""
+    removed: list[list[int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in (() if spans is None else spans)):
+        if removed and start <= removed[-1][1]:
+            removed[-1][1] = max(removed[-1][1], end)
         else:
-            out.append((start, end))
-    return out
+            removed.append([start, end])
+    edges = [0, *(x for span in removed for x in span), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), len(removed)
 
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_hash, text, spans) to the text without the spans and its figures."""
+    """(doc_id, text, spans) to the text without the spans and its figures."""
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     for batch in batches:
         rows = []
-        for doc_id, text_hash, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = (text or "").encode()
-            removed = _merged(spans, len(data))
-            edges = [0, *(x for span in removed for x in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            rows.append(
-                (doc_id, text_hash, len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(),
-                 None if text is None else kept.decode("utf-8", "ignore"))
-            )
-        names = ["doc_id", "text_hash", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
-        kinds = [pa.int64()] * 5 + [pa.string()] * 2
-        columns = zip(*rows, strict=True) if rows else [[]] * 7
+            kept, runs = _cut(data, spans)
+            shown = None if text is None else kept.decode("utf-8", "ignore")
+            rows.append((doc_id, len(data), len(data) - len(kept), runs, hashlib.sha256(kept).hexdigest(), shown))
+        kinds = [pa.int64()] * 4 + [pa.string()] * 2
+        columns = zip(*rows, strict=True) if rows else [[]] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def remove_repeated_strings(documents: DataFrame) -> DataFrame:
-    """Remove every byte that lies in a string of ``LENGTH`` bytes found at another place too.
-
-    Reads ``doc_id`` and ``text``.  A string may repeat in another document,
-    in the same one, or overlap itself; strings are judged on the whole input.
-    Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8 length),
-    ``n_removed``, ``n_spans`` (maximal runs removed), ``kept_sha256`` and
-    ``kept_text``, where a character that was cut in part is left out.
-
-    Null texts count as empty and stay null in ``kept_text``.  Repeated rows
-    are separate documents, so their strings repeat.  Texts shorter than
-    ``LENGTH`` bytes are returned whole.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    long_texts = texts.filter(F.octet_length("text") >= LENGTH)
+def _with_spans(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``text`` and ``row`` of every document, with the repeated ``spans`` of its text."""
+    columns = [F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"]
+    texts = documents.select(*columns)
+    long_texts = texts.drop("row").filter(F.octet_length("text") >= LENGTH)
     placed = long_texts.mapInArrow(_anchor_rows, "doc_id long, text_hash long, anchor long, at int")
     repeated = materialize(placed.groupBy("anchor").count().filter("count > 1").select("anchor"))
     places = materialize(
@@ -312,22 +301,48 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
         .withColumn("context", F.xxhash64("anchor", "before", "after"))
     )
     # Equal surroundings are sorted once; the map side already combines them.
-    reach = (
+    reach = materialize(
         around.groupBy("anchor", "context", "before", "after")
         .agg(F.count("*").alias("copies"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_reach_rows, "context long, back int, ahead int")
     )
+    span = F.struct((F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("end"))
     spans = materialize(
         around.select("doc_id", "text_hash", "at", "context")
-        .join(small_enough(materialize(reach)), "context")
+        .join(small_enough(reach), "context")
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("end"))).alias("spans"))
-    )
-    schema = "doc_id long, text_hash long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return (
-        texts.join(small_enough(spans), ["doc_id", "text_hash"], "left")
-        .select("doc_id", "text_hash", "text", "spans")
-        .mapInArrow(_cut_rows, schema)
+        .agg(F.collect_set(span).alias("spans"))
     )
+    return texts.join(small_enough(spans), ["doc_id", "text_hash"], "left")
+
+
+def remove_repeated_strings(documents: DataFrame) -> DataFrame:
+    """Remove every byte that lies in a string of ``LENGTH`` bytes found at another place too.
+
+    Reads ``doc_id`` and ``text``.  A string may repeat in another document,
+    in the same one, or overlap itself; strings are judged on the whole input.
+    Returns one row per input row: ``doc_id``, ``n_bytes`` (UTF-8 length),
+    ``n_removed``, ``n_spans`` (maximal runs removed), ``kept_sha256`` and
+    ``kept_text``, where a character that was cut in part is left out.
+
+    Null texts count as empty and stay null in ``kept_text``.  Repeated rows
+    are separate documents, so their strings repeat.  Texts shorter than
+    ``LENGTH`` bytes are returned whole.
+    """
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
+    return _with_spans(documents).select("doc_id", "text", "spans").mapInArrow(_cut_rows, schema)
+
+
+def without_repeated_strings(documents: DataFrame) -> DataFrame:
+    """All rows and columns of ``documents``, with ``text`` cut as by :func:`remove_repeated_strings`."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        kept = [None if t is None else _cut(t.encode(), s)[0].decode("utf-8", "ignore") for t, s in zip(texts, spans, strict=True)]
+        return pd.Series(kept, dtype=object)
+
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans"))
+    columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
+    return _with_spans(documents).select(*columns)
