@@ -25,7 +25,7 @@ from priorsight.session import materialize
 LENGTH, GRAM = 200, 100
 
 #: Bytes by which multikey quicksort tells suffixes apart; blind tries order those that agree further.
-SHALLOW_BYTES = 16
+SHALLOW_BYTES, KEY_BYTES = 16, 8
 
 #: Contexts sorted at once; all those around equal anchors stay together.
 SORTED_AT_ONCE = 20_000
@@ -99,9 +99,9 @@ def blind_trie_order(texts: list[bytes], members: list[int], depth: int) -> list
 def deep_shallow_order(texts: list[bytes], shallow: int = SHALLOW_BYTES) -> list[int]:
     """Indexes of ``texts`` in byte order.
 
-    Multikey quicksort splits by one byte after another down to ``shallow``
-    bytes; groups that still agree there have long common prefixes and are
-    ordered in blind tries.
+    Multikey quicksort splits by one key of ``KEY_BYTES`` after another down to
+    ``shallow`` bytes; groups that still agree there have long common prefixes
+    and are ordered in blind tries.
     """
     out: list[int] = []
     stack = [(list(range(len(texts))), 0)]
@@ -112,13 +112,14 @@ def deep_shallow_order(texts: list[bytes], shallow: int = SHALLOW_BYTES) -> list
         elif depth >= shallow:
             out.extend(blind_trie_order(texts, members, depth))
         else:
-            found = [_byte(texts[i], depth) for i in members]
-            pivot = sorted((found[0], found[len(found) // 2], found[-1]))[1]
-            less = [i for i, b in zip(members, found, strict=True) if b < pivot]
-            equal = [i for i, b in zip(members, found, strict=True) if b == pivot]
-            more = [i for i, b in zip(members, found, strict=True) if b > pivot]
-            # The last one pushed is sorted first; texts that end here are equal.
-            stack += [(more, depth), (equal, depth + 1 if pivot >= 0 else -1), (less, depth)]
+            end = depth + KEY_BYTES
+            keys = [texts[i][depth:end] for i in members]
+            pivot = sorted((keys[0], keys[len(keys) // 2], keys[-1]))[1]
+            less, equal, more = [], [], []
+            for i, key in zip(members, keys, strict=True):
+                (equal if key == pivot else less if key < pivot else more).append(i)
+            # The last one pushed is sorted first; texts that end within the key are equal.
+            stack += [(more, depth), (equal, end if len(pivot) == KEY_BYTES else -1), (less, depth)]
     return out
 
 
