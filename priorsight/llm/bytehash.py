@@ -57,6 +57,15 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a task's working memory stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a string column into runs of rows of about ``BLOCK_BYTES``.
 

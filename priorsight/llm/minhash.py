@@ -10,6 +10,7 @@ so a bucket of n documents costs n candidates instead of n * n.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priorsight.llm.bytehash import mix, shingle_sets
+from priorsight.llm.bytehash import mix, shingle_sets, small_batches
 from priorsight.llm.components import connected_components
 from priorsight.llm.sizes import small_enough
 from priorsight.session import materialize
@@ -29,22 +30,24 @@ BANDS, BAND_ROWS = 36, 5
 BLOCK_MEMBERS = 512
 
 
+@lru_cache(maxsize=4)
+def _probe_order(bins: int) -> np.ndarray:
+    """For each bin, the order in which it asks all others for a value; the lowest number comes first."""
+    return mix(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
+
+
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:
     """One row of ``bins`` minima for each non-empty sorted shingle set."""
-    filled = np.zeros((len(sets), bins), bool)
     out = np.zeros((len(sets), bins), np.uint64)
-    for i, hashes in enumerate(sets):
+    for row, hashes in zip(out, sets, strict=True):
         at = ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        out[i, at[first]] = hashes[first]
-        filled[i, at[first]] = True
-    empty, attempt, source = ~filled, 0, out.copy()
-    while empty.any():
-        attempt += 1
-        probe = (mix(np.arange(bins, dtype=np.uint64) + np.uint64(attempt * bins)) % np.uint64(bins)).astype(np.int64)
-        take = empty & filled[:, probe]
-        out[take] = source[:, probe][take]
-        empty &= ~take
+        first = np.concatenate(([0], np.flatnonzero(at[1:] != at[:-1]) + 1))
+        full = at[first]
+        row[full] = hashes[first]
+        if len(full) < bins:
+            empty = np.ones(bins, bool)
+            empty[full] = False
+            row[empty] = row[full[_probe_order(bins)[np.ix_(empty, full)].argmin(axis=1)]]
     return out
 
 
@@ -61,17 +64,14 @@ def _describe(width: int, bands: int, rows: int):
     """Arrow batches of (doc_id, text, text_hash) to one row of counts, set fingerprint and bucket keys per document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column(1), width))
             sizes = np.array([len(s) for s in sets], np.int64)
             marks = mix(np.array([np.bitwise_xor.reduce(mix(s)) for s in sets], np.uint64) + sizes.astype(np.uint64))
             full = np.flatnonzero(sizes)
             keys = np.zeros((0, bands), np.uint64)
             if len(full):
-                keys = np.concatenate(
-                    [band_hashes(signatures([sets[i] for i in part], bands * rows), bands)
-                     for part in np.array_split(full, len(full) // 1000 + 1)]
-                )
+                keys = band_hashes(signatures([sets[i] for i in full], bands * rows), bands)
             ends = np.concatenate(([0], np.cumsum((sizes > 0) * bands))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -91,7 +91,7 @@ def _shingles(width: int):
     """Arrow batches of (mark, text) to (mark, shingles)."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column(1), width))
             ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)

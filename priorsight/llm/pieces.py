@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from priorsight.llm.bytehash import small_batches
+
 #: Solved words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 #: Score below the rarest piece for a character that no piece covers; it is written as its bytes.
 UNKNOWN_PENALTY = 10.0
@@ -44,7 +46,8 @@ class Vocabulary:
             total = math.log(sum(1 / (n + 1) for n in range(len(plain))))
             scores = {i: -math.log(1 - s) - total for i, s in scores.items()}
         self.pieces = {loaded.id_to_piece(i).replace("▁", " "): (scores[i], i) for i in plain}
-        self.longest = max(map(len, self.pieces))
+        #: All beginnings of pieces; one that is no piece itself cannot be chosen.
+        self.starting = {p[:n]: (-math.inf, -1) for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.unknown = min(scores.values()) - UNKNOWN_PENALTY
         self.byte_ids = {int(loaded.id_to_piece(i)[3:5], 16): i for i in ids if loaded.is_byte(i)}
         self.bytes = [b""] * len(ids)
@@ -58,24 +61,37 @@ class Vocabulary:
             raise ValueError("a piece crosses the border between words")
 
     def solve(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
-        """The best pieces of each of the sorted ``words``."""
-        pieces, longest = self.pieces, self.longest
-        before, score, back = "", [0.0], [(0, -1)]
+        """The best pieces of each of the sorted ``words``.
+
+        For every prefix of the current word the lists hold its best score, the
+        last piece of its best split, and the starts from which a longer piece
+        may still end later.
+        """
+        starting, unknown = self.starting, self.unknown
+        before, scores, steps, open_starts = "", [0.0], [(0, -1)], [[]]
         for word in words:
-            shared = sum(1 for _ in takewhile(lambda ab: ab[0] == ab[1], zip(before, word, strict=False)))
-            del score[shared + 1 :], back[shared + 1 :]
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
+            del scores[shared + 1 :], steps[shared + 1 :], open_starts[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                best, step = score[end - 1] + self.unknown, (end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    found = pieces.get(word[start:end])
-                    if found and score[start] + found[0] > best:
-                        best, step = score[start] + found[0], (start, found[1])
-                score.append(best)
-                back.append(step)
+                best, step, still_open = scores[end - 1] + unknown, (end - 1, -1), []
+                for start in (*open_starts[end - 1], end - 1):
+                    found = starting.get(word[start:end])
+                    if found:
+                        still_open.append(start)
+                        if scores[start] + found[0] > best:
+                            best, step = scores[start] + found[0], (start, found[1])
+                scores.append(best)
+                steps.append(step)
+                open_starts.append(still_open)
             out, end = [], len(word)
             while end:
-                start, piece = back[end]
-                out.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[start:end].encode())])
+                start, piece = steps[end]
+                if piece >= 0:
+                    out.append(piece)
+                else:
+                    out.extend(self.byte_ids[b] for b in reversed(word[start:end].encode()))
                 end = start
             yield word, out[::-1]
             before = word
@@ -94,19 +110,17 @@ def _encoder(model: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
         vocabulary = _vocabulary(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                split = [_WORD.findall(" " + t) if t else [] for t in part.column(1).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                new = {w for words in split for w in words if w not in known}
-                known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in vocabulary.solve(sorted(new)))
-                ids = [b"".join(map(known.__getitem__, words)) for words in split]
-                ends = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=part.column(1).is_null())
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], names=["doc_id", "text", "ids"])
+        for part in small_batches(batches, 500):
+            split = [_WORD.findall(" " + t) if t else [] for t in part.column(1).to_pylist()]
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            new = {w for words in split for w in words if w not in known}
+            known.update((w, array("i", ids).tobytes()) for w, ids in vocabulary.solve(sorted(new)))
+            ids = [b"".join(map(known.__getitem__, words)) for words in split]
+            ends = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(ends), values, mask=part.column(1).is_null())
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], names=["doc_id", "text", "ids"])
 
     return encode
 
@@ -133,14 +147,11 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """All columns of ``encoded`` and ``decoded``, the text of its ``ids``; null ids give null."""
-
     at = encoded.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                yield part.append_column("decoded", _decode_rows(vocabulary, part.column(at)))
+        for batch in small_batches(batches, 500):
+            yield batch.append_column("decoded", _decode_rows(vocabulary, batch.column(at)))
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", StringType())]))

@@ -8,7 +8,7 @@ then judges every document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,7 @@ from priorsight.llm.bytehash import mix, text_blocks, word_hashes
 from priorsight.session import materialize
 
 #: Documents that the scorer is fitted on; the heuristics' accuracies come from all documents.
-FIT_DOCUMENTS = 8_000
+FIT_DOCUMENTS = 4_000
 
 BUCKETS = 1_024
 
@@ -49,9 +49,8 @@ _SHAPE = np.arange(256, dtype=np.uint64)
 _SHAPE[65:91], _SHAPE[97:123], _SHAPE[48:58], _SHAPE[128:] = 65, 97, 48, 128
 
 
-def describe(column: pa.Array, *, hashed: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Heuristic shares and, if ``hashed``, hashed features of each text, one row per text."""
-    shares, features = [], []
+def describe(column: pa.Array, *, hashed: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """Heuristic shares and, if ``hashed``, hashed features of a few texts at a time, one row per text."""
     for _, _, data, offsets in text_blocks(column):
         texts = len(offsets) - 1
         text = np.repeat(np.arange(texts), np.diff(offsets))
@@ -68,22 +67,21 @@ def describe(column: pa.Array, *, hashed: bool = True) -> tuple[np.ndarray, np.n
                 repeated = again.copy()
         size, n_words = np.maximum(1, np.diff(offsets)), np.maximum(1, np.diff(first))
         capital, symbol = _CAPITAL[data], _SYMBOL[data]
-        shares.append(
-            np.stack(
-                [
-                    count(symbol) / size,
-                    count(symbol[1:] & (data[1:] == data[:-1])) / size,
-                    count(_BAR[data]) / size,
-                    np.maximum(0, count(capital) - 1) / np.maximum(1, count(_LETTER[data])),
-                    count(capital[1:] & capital[:-1]) / size,
-                    np.bincount(owner[repeated], minlength=texts) / n_words,
-                    np.bincount(owner[again], minlength=texts) / n_words,
-                    count(_MARK[data]) / size,
-                ],
-                axis=1,
-            )
+        shares = np.stack(
+            [
+                count(symbol) / size,
+                count(symbol[1:] & (data[1:] == data[:-1])) / size,
+                count(_BAR[data]) / size,
+                np.maximum(0, count(capital) - 1) / np.maximum(1, count(_LETTER[data])),
+                count(capital[1:] & capital[:-1]) / size,
+                np.bincount(owner[repeated], minlength=texts) / n_words,
+                np.bincount(owner[again], minlength=texts) / n_words,
+                count(_MARK[data]) / size,
+            ],
+            axis=1,
         )
         if not hashed:
+            yield shares, None
             continue
         shape = _SHAPE[data]
         bucket = np.zeros(0, np.int64)
@@ -92,9 +90,7 @@ def describe(column: pa.Array, *, hashed: bool = True) -> tuple[np.ndarray, np.n
         grams = np.bincount(text[: len(bucket)] * BUCKETS + bucket, minlength=texts * BUCKETS).reshape(texts, BUCKETS) / size[:, None]
         for i, flags in enumerate((repeated, again)):
             grams[:, BUCKETS - 1 - i] = np.bincount(owner[flags], minlength=texts) / n_words
-        features.append(np.sqrt(grams).astype(np.float32))
-    none = np.zeros((0, len(HEURISTICS))), np.zeros((0, BUCKETS), np.float32)
-    return np.concatenate([none[0], *shares]), np.concatenate([none[1], *features])
+        yield shares, np.sqrt(grams).astype(np.float32)
 
 
 def votes(shares: np.ndarray) -> np.ndarray:
@@ -127,7 +123,7 @@ def fit_scorer(features: np.ndarray, poor: np.ndarray, passes: int = 400) -> tup
     centred = features - mean
     weights = speed = np.zeros(features.shape[1])
     offset = offset_speed = 0.0
-    step = 4 / max(1e-9, np.linalg.norm(centred, 2) ** 2 / len(centred) + 1)
+    step = 4 / (np.linalg.eigvalsh(centred.T @ centred / len(centred))[-1] + 1)
     for _ in range(passes):
         ahead, offset_ahead = weights + 0.9 * speed, offset + 0.9 * offset_speed
         error = 1 / (1 + np.exp(-(centred @ ahead + offset_ahead))) - poor
@@ -139,7 +135,8 @@ def fit_scorer(features: np.ndarray, poor: np.ndarray, passes: int = 400) -> tup
 
 @F.pandas_udf(IntegerType())
 def _votes(texts: pd.Series) -> pd.Series:
-    return pd.Series(votes(describe(pa.array(texts, pa.string()), hashed=False)[0]))
+    found = [votes(shares) for shares, _ in describe(pa.array(texts, pa.string()), hashed=False)]
+    return pd.Series(np.concatenate(found) if found else [], dtype="int32")
 
 
 def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
@@ -165,17 +162,17 @@ def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
 
     @F.pandas_udf("double")
     def poor_probability(texts: pd.Series) -> pd.Series:
-        features = describe(pa.array(texts, pa.string()))[1]
-        return pd.Series(1 / (1 + np.exp(np.clip(-(features @ weights + offset), -500, 500))))
+        found = [features @ weights + offset for _, features in describe(pa.array(texts, pa.string()))]
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(found), -500, 500))) if found else [], dtype=float)
 
     return poor_probability
 
 
-def _feature_rows(batches):
+def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shares, features = describe(batch.column(0))
-        packed = pa.array([f.tobytes() for f in features], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(votes(shares).astype(np.int32)), packed], names=["pattern", "features"])
+        for shares, features in describe(batch.column(0)):
+            packed = pa.array([f.tobytes() for f in features], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(votes(shares).astype(np.int32)), packed], names=["pattern", "features"])
 
 
 def judge_quality(documents: DataFrame, *, most: float = 0.5) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priorsight.llm.bytehash import BASE, mix, powers, prefix_hashes, text_blocks
+from priorsight.llm.bytehash import BASE, mix, powers, prefix_hashes, small_batches, text_blocks
 from priorsight.llm.sizes import small_enough
 from priorsight.session import materialize
 
@@ -191,7 +191,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text_hash, text) to one row per anchor."""
-    for batch in batches:
+    for batch in small_batches(batches):
         for first, last, data, offsets in text_blocks(batch.column(2)):
             at, keys = anchors(data, offsets)
             text = np.searchsorted(offsets, at, "right") - 1
@@ -205,7 +205,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text_hash, text, places) to the bytes around each of the places."""
-    for batch in batches:
+    for batch in small_batches(batches):
         columns = [[] for _ in range(5)]
         for doc_id, text_hash, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = text.encode()
@@ -271,7 +271,7 @@ def _cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, spans) to the text without the spans and its figures."""
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = (text or "").encode()
