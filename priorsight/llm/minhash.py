@@ -27,7 +27,7 @@ from priorsight.session import materialize
 BANDS, BAND_ROWS = 36, 5
 
 #: Members of a bucket that one task compares with as many others at once.
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 400
 
 
 @lru_cache(maxsize=4)
@@ -123,7 +123,7 @@ def _compare(percent: int):
         owner, codes = owner[keep], shared[codes[keep]]
         order = np.argsort(codes, kind="stable")
         owner, codes = owner[order], codes[order]
-        n, common, step = len(left), 0, 4096
+        n, common, step = len(left), 0, 2048
         for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, step):
             a, b = np.searchsorted(codes, (start, start + step))
             grid = np.zeros((len(sets), step), np.float32)
@@ -134,8 +134,9 @@ def _compare(percent: int):
         found = 100 * common >= percent * across
         names = left.component.to_numpy(), right.component.to_numpy()
         at = np.nonzero(found & (names[0][:, None] != names[1][None, :]))
-        pairs = pd.DataFrame({"u": names[0][at[0]], "v": names[1][at[1]]})
-        return pairs.drop_duplicates()
+        pairs = pd.DataFrame({"u": names[0][at[0]], "v": names[1][at[1]]}).drop_duplicates()
+        pa.default_memory_pool().release_unused()
+        return pairs
 
     return compare
 

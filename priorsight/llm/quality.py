@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,10 +132,10 @@ def fit_scorer(features: np.ndarray, poor: np.ndarray, passes: int = 400) -> tup
     return weights, float(offset - mean @ weights)
 
 
-@F.pandas_udf(IntegerType())
-def _votes(texts: pd.Series) -> pd.Series:
-    found = [votes(shares) for shares, _ in describe(pa.array(texts, pa.string()), hashed=False)]
-    return pd.Series(np.concatenate(found) if found else [], dtype="int32")
+@F.arrow_udf(IntegerType())
+def _votes(texts: pa.Array) -> pa.Array:
+    found = [votes(shares) for shares, _ in describe(texts, hashed=False)]
+    return pa.array(np.concatenate([*found, np.zeros(0, int)]), pa.int32())
 
 
 def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
@@ -160,10 +159,10 @@ def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
         features = np.stack([np.frombuffer(r["features"], np.float32) for r in rows])
         weights, offset = fit_scorer(features, poor[np.searchsorted(patterns, [r["pattern"] for r in rows])])
 
-    @F.pandas_udf("double")
-    def poor_probability(texts: pd.Series) -> pd.Series:
-        found = [features @ weights + offset for _, features in describe(pa.array(texts, pa.string()))]
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(found), -500, 500))) if found else [], dtype=float)
+    @F.arrow_udf("double")
+    def poor_probability(texts: pa.Array) -> pa.Array:
+        found = np.concatenate([*(features @ weights + offset for _, features in describe(texts)), np.zeros(0)])
+        return pa.array(1 / (1 + np.exp(-np.clip(found, -500, 500))))
 
     return poor_probability
 

@@ -13,7 +13,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -259,7 +258,7 @@ def _reach_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """What is left of ``data`` without the spans, and how many runs they cover; spans that touch are one run."""
     removed: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in (() if spans is None else spans)):
+    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
         if removed and start <= removed[-1][1]:
             removed[-1][1] = max(removed[-1][1], end)
         else:
@@ -339,10 +338,10 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
 def without_repeated_strings(documents: DataFrame) -> DataFrame:
     """All rows and columns of ``documents``, with ``text`` cut as by :func:`remove_repeated_strings`."""
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        kept = [None if t is None else _cut(t.encode(), s)[0].decode("utf-8", "ignore") for t, s in zip(texts, spans, strict=True)]
-        return pd.Series(kept, dtype=object)
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = ((t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True))
+        return pa.array([None if t is None else _cut(t.encode(), s)[0].decode("utf-8", "ignore") for t, s in pairs], pa.string())
 
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans"))
     columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns]
