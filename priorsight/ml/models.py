@@ -68,13 +68,10 @@ def ordered_for_training(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions, "request_id").sortWithinPartitions("request_id")
 
 
-MAX_TRAINING_PARTITIONS = 4_096
-
-
 def _partitions(rows: DataFrame, rows_per_partition: int) -> int:
     """Training partitions from the row count alone, so reruns see the same layout."""
     n = rows.count()
-    return max(1, min(-(-n // rows_per_partition), MAX_TRAINING_PARTITIONS))
+    return max(1, -(-n // rows_per_partition))
 
 
 def approval_probability(model: RandomForestClassificationModel, features: DataFrame) -> DataFrame:
@@ -295,13 +292,16 @@ def save_bundle(bundle: ModelBundle, bundle_dir: str) -> None:
     order.write.mode("overwrite").parquet(os.path.join(bundle_dir, "feature_order"))
 
 
+def _has_model(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def load_bundle(spark: SparkSession, bundle_dir: str) -> ModelBundle:
     approval = RandomForestClassificationModel.load(os.path.join(bundle_dir, "approval_model"))
     reason_path = os.path.join(bundle_dir, "reason_model")
-    try:
-        reason = OneVsRestModel.load(reason_path)
-    except Exception:
-        reason = None
+    # Only a bundle without a reason model may lack it; one that cannot be loaded is an error.
+    reason = OneVsRestModel.load(reason_path) if _has_model(spark, reason_path) else None
     order = spark.read.parquet(os.path.join(bundle_dir, "feature_order")).orderBy("position").collect()
     return ModelBundle(
         approval=approval,

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from priorsight.functions.exprs import DENIED, PENDING, pct_half_up
+from priorsight.functions.exprs import APPROVED, DENIED, PENDING, pct_half_up
 from priorsight.ml import advice, features, metrics, models, splits
 from priorsight.operators.marts import top_denial_reason
 from priorsight.plans.inputs import current, table
@@ -64,8 +64,9 @@ def run_label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and approval rate of the approval training set."""
-    agg = training(spark, data_dir).agg(
-        F.count(F.lit(1)).alias("decided_rows"), F.count_if(F.col("target") == 1).alias("approved_rows")
+    requests = current(spark, data_dir, ["request_id", "status", "created_at"])
+    agg = requests.where(F.col("status").isin(APPROVED, DENIED)).agg(
+        F.count(F.lit(1)).alias("decided_rows"), F.count_if(F.col("status") == APPROVED).alias("approved_rows")
     )
     return agg.withColumn("approval_rate_pct", pct_half_up(F.col("approved_rows"), F.col("decided_rows"), 1))
 

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+#: Stands for an unquoted empty field while reading, so that quoted empty text stays text.
+CSV_NULL = "\u0001NULL"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -26,35 +37,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv_extract(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV: no index column, UTC ``yyyy-MM-dd HH:mm:ss`` timestamps, NULL as an empty field.
+    """Headered CSV: no index column, UTC ``yyyy-MM-dd HH:mm:ss`` timestamps with their fractions of a second.
 
-    Padding is kept (a padded code must read back padded), and fields with
-    commas, quotes or line breaks are quoted.
+    NULL is an empty field and empty text a quoted one.  Padding is kept, and
+    fields with commas, quotes or line breaks are quoted, inner quotes doubled.
     """
     if single_file:
         df = df.coalesce(1)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an extract written by :func:`write_csv_extract` back with its schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-        .option("nullValue", "")
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Read such files back; a malformed record or a value of another type ends the read with an error."""
+    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": CSV_NULL, "emptyValue": ""}
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **options).csv(path)

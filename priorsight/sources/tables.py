@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from priorsight.sources.schemas import SOURCES
+from priorsight.sources.storage import read_csv_extract
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,15 +20,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of a source (CRLF, quoted commas, True/False, empty = NULL)."""
-    return (
-        spark.read.schema(SOURCES[name])
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("multiLine", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Read a headered CSV export of a source with its declared schema."""
+    return read_csv_extract(spark, path, SOURCES[name])

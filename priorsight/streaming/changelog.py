@@ -228,13 +228,15 @@ class MonitorChangeLog:
 
         Writes the current rows, KPI and weekly totals and the live watchlist
         entries as of the last recorded batch, then notes that batch id.
-        Running it again with no new batches writes the same snapshot.
+        Running it again with no new batches changes nothing.
         """
         changes = self._since("changes", None)
         if changes is None:
             return None
         upto = changes.agg(F.max("batch_id")).first()[0]
         before = self._compacted_upto()
+        if upto == before:
+            return upto
         out = os.path.join(self.root, "compacted", f"upto={upto}")
         bounded = {name: self._combined_upto(name, before, upto) for name in ("kpi_deltas", "weekly_deltas")}
         current = self._current_rows_upto(before, upto)
