@@ -29,6 +29,9 @@ SHALLOW_BYTES, KEY_BYTES = 16, 8
 #: Contexts sorted at once; all those around equal anchors stay together.
 SORTED_AT_ONCE = 20_000
 
+#: An anchor with more different contexts has them sorted in parts, each for this many starts of a repeated string.
+CROWDED, STARTS = 2_000, 5
+
 
 # Sorting
 
@@ -282,6 +285,45 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def _parts(contexts: DataFrame) -> DataFrame:
+    """Split each context into one part for every ``STARTS`` neighbouring starts of a string around the anchor.
+
+    Strings that start ``low`` to ``high`` bytes before an anchor can only be
+    equal if the bytes that all of them cover are, so those bytes name the
+    group to sort in.  A part ends where the longest of its strings ends: in a
+    passage that many texts share, most parts are equal and combine.
+    """
+    low, high = F.col("low"), F.least(F.col("low") + STARTS - 1, F.lit(LENGTH - GRAM))
+    before, after = F.col("before"), F.col("after")
+    covered = F.xxhash64("anchor", low, F.substring(before, F.lit(1), low), F.substring(after, F.lit(1), LENGTH - high))
+    return (
+        contexts.withColumn("low", F.explode(F.sequence(F.lit(0), F.lit(LENGTH - GRAM), F.lit(STARTS))))
+        .filter((F.octet_length(before) >= low) & (F.octet_length(after) >= LENGTH - high))
+        .select(
+            "context", "copies", covered.alias("anchor"),
+            F.substring(before, F.lit(1), high).alias("before"), F.substring(after, F.lit(1), LENGTH - low).alias("after"),
+        )
+        .withColumn("part", F.xxhash64("anchor", "before", "after"))
+    )
+
+
+def _reaches(contexts: DataFrame) -> DataFrame:
+    """``(context, back, ahead)`` of every context that has a repeated string around its anchor."""
+    crowded = small_enough(materialize(contexts.groupBy("anchor").count().filter(f"count > {CROWDED}").select("anchor")))
+    parts = _parts(contexts.join(crowded, "anchor"))
+    combined = parts.groupBy("anchor", F.col("part").alias("context"), "before", "after").agg(F.sum("copies").alias("copies"))
+    found = materialize(
+        contexts.join(crowded, "anchor", "left_anti")
+        .unionByName(combined)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .select("anchor", "context", "before", "after", "copies")
+        .mapInArrow(_reach_rows, "context long, back int, ahead int")
+    )
+    whole = parts.select("context", "part").join(small_enough(found.withColumnRenamed("context", "part")), "part")
+    return found.unionByName(whole.groupBy("context").agg(F.max("back").alias("back"), F.max("ahead").alias("ahead")))
+
+
 def _with_spans(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``text`` and ``row`` of every document, with the repeated ``spans`` of its text."""
     columns = [F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"]
@@ -301,13 +343,8 @@ def _with_spans(documents: DataFrame) -> DataFrame:
         .withColumn("context", F.xxhash64("anchor", "before", "after"))
     )
     # Equal surroundings are sorted once; the map side already combines them.
-    reach = materialize(
-        around.groupBy("anchor", "context", "before", "after")
-        .agg(F.count("*").alias("copies"))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_reach_rows, "context long, back int, ahead int")
-    )
+    contexts = around.groupBy("anchor", "context", "before", "after").agg(F.count("*").alias("copies"))
+    reach = materialize(_reaches(materialize(contexts)))
     span = F.struct((F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("end"))
     spans = materialize(
         around.select("doc_id", "text_hash", "at", "context")

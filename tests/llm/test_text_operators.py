@@ -43,7 +43,9 @@ def test_multikey_quicksort_and_blind_tries_sort_like_bytes():
     assert [texts[i] for i in suffixes.deep_shallow_order(texts)] == sorted(texts)
 
 
-def test_removed_bytes_match_brute_force(spark):
+@pytest.mark.parametrize("crowded", [2, suffixes.CROWDED])
+def test_removed_bytes_match_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(suffixes, "CROWDED", crowded)
     rows = made_up_texts()
     data = {i: (t or "").encode() for i, t, _ in rows}
     seen = {}
