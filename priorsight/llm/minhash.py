@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from priorsight.llm.bytehash import mix, shingle_sets, small_batches
 from priorsight.llm.components import connected_components
-from priorsight.llm.sizes import small_enough
+from priorsight.llm.sizes import limit_arrow_batches, small_enough
 from priorsight.session import materialize
 
 #: With 36 bands of 5 bins, a pair of similarity 0.8 shares no bucket once in 1.7 million times.
@@ -197,6 +197,7 @@ def near_duplicates(
     Repeated rows get equal results; rows that share a doc_id but not the text
     are judged one by one.  Equal sets are compared once, whatever their number.
     """
+    limit_arrow_batches(documents)
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     schema = "doc_id long, text_hash long, n_shingles long, mark long, buckets array<long>"
     described = materialize(texts.mapInArrow(_describe(width, bands, band_rows), schema))

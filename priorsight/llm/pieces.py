@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from priorsight.llm.bytehash import small_batches
+from priorsight.llm.sizes import limit_arrow_batches
 
 #: Solved words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
@@ -141,6 +142,7 @@ def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     itself, are written as bytes, so decoding gives back every text exactly.
     Repeated rows are encoded one by one.
     """
+    limit_arrow_batches(documents)
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(_encoder(model), "doc_id long, text string, ids array<int>")
 

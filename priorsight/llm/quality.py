@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from priorsight.llm.bytehash import mix, text_blocks, word_hashes
+from priorsight.llm.sizes import limit_arrow_batches
 from priorsight.session import materialize
 
 #: Documents that the scorer is fitted on; the heuristics' accuracies come from all documents.
@@ -146,6 +147,7 @@ def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
     text.  Null and empty texts are judged like any text without marks of poor
     quality.  Without documents every probability is 0.
     """
+    limit_arrow_batches(documents)
     voted = materialize(documents.select(F.xxhash64("text").alias("text_hash"), _votes("text").alias("pattern")))
     counts = voted.groupBy("pattern").count().orderBy("pattern").toPandas()
     weights, offset = np.zeros(BUCKETS), -50.0

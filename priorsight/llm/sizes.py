@@ -25,3 +25,14 @@ def small_enough(table: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
             widths.append(F.lit(64 if kind == "struct" else 8))
     total = table.agg(F.sum(sum(widths, F.lit(16)).cast("long"))).first()[0] or 0
     return F.broadcast(table) if total <= most else table
+
+
+def limit_arrow_batches(table: DataFrame, rows: int = 1_000, most: int = 4 << 20) -> None:
+    """Have the session of ``table`` hand rows to Python in batches of at most ``rows`` and about ``most`` bytes.
+
+    Spark's defaults suit short rows; with whole texts a batch takes tens of
+    megabytes, several times over, in the executor and in its Python workers.
+    """
+    conf = table.sparkSession.conf
+    for key, value in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", most)):
+        conf.set(f"spark.sql.execution.arrow.{key}", value)

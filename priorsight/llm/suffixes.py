@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priorsight.llm.bytehash import BASE, mix, powers, prefix_hashes, small_batches, text_blocks
-from priorsight.llm.sizes import small_enough
+from priorsight.llm.sizes import limit_arrow_batches, small_enough
 from priorsight.session import materialize
 
 LENGTH, GRAM = 200, 100
@@ -326,6 +326,7 @@ def _reaches(contexts: DataFrame) -> DataFrame:
 
 def _with_spans(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``text`` and ``row`` of every document, with the repeated ``spans`` of its text."""
+    limit_arrow_batches(documents)
     columns = [F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"]
     texts = documents.select(*columns)
     long_texts = texts.drop("row").filter(F.octet_length("text") >= LENGTH)
