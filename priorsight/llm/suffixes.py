@@ -3,8 +3,9 @@
 Every string of ``LENGTH`` bytes is found through an anchor: the position in
 it whose ``GRAM`` bytes hash lowest.  Equal strings have equal anchors at equal
 distances, so only anchors whose bytes repeat matter, and sorting the text
-after and before those anchors shows which strings around them repeat.  Hashes
-only pick what is compared; the removed strings are equal byte by byte.
+after and before those anchors shows which strings around them repeat.  Anchors
+with equal surroundings, told by a hash of 64 bits beside the anchor's own, are
+counted first, so that only one of them is read again and sorted.
 """
 
 from __future__ import annotations
@@ -174,10 +175,10 @@ def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[: len(values) - (width - span)], values[width - span :]) if span < width else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors of all ``LENGTH``-byte strings that lie within one text."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the anchors of all ``LENGTH``-byte strings within one text, with hashes of them and their surroundings."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     sums = prefix_hashes(data)
     grams = (sums[GRAM:] - sums[:-GRAM]) * powers(len(data))[1][: len(data) - GRAM + 1]
     rank = (mix(grams) >> np.uint64(33)).astype(np.uint32) + np.uint32(1)
@@ -188,43 +189,42 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edge = np.zeros(LENGTH - GRAM, np.uint32)
     best = _extreme(np.concatenate((edge, lowest, edge)), LENGTH - GRAM + 1, np.maximum)
     at = np.flatnonzero(best == rank)
-    return at, mix(grams[at] ^ BASE)
+    keys = mix(grams[at] ^ BASE)
+    text = np.searchsorted(offsets, at, "right") - 1
+    first, last = np.maximum(at - (LENGTH - GRAM), offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
+    around = mix((sums[last] - sums[first]) * powers(len(data))[1][first])
+    shape = ((at - first) * (LENGTH + 1) + last - at).astype(np.uint64)
+    return at, keys, mix(around + mix(keys + shape))
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text_hash, text) to one row per anchor."""
     for batch in small_batches(batches):
         for first, last, data, offsets in text_blocks(batch.column(2)):
-            at, keys = anchors(data, offsets)
+            at, keys, contexts = anchors(data, offsets)
             text = np.searchsorted(offsets, at, "right") - 1
             rows = pa.array(text + first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(keys.view(np.int64)),
-                 pa.array((at - offsets[text]).astype(np.int32))],
-                names=["doc_id", "text_hash", "anchor", "at"],
+                 pa.array(contexts.view(np.int64)), pa.array((at - offsets[text]).astype(np.int32))],
+                names=["doc_id", "text_hash", "anchor", "context", "at"],
             )
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text_hash, text, places) to the bytes around each of the places."""
+    """(text, places) to the bytes around each of the places."""
+    names = ["anchor", "context", "copies", "before", "after"]
+    kinds = [pa.int64()] * 3 + [pa.binary()] * 2
     for batch in small_batches(batches):
-        columns = [[] for _ in range(5)]
-        for doc_id, text_hash, text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        rows = []
+        for text, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             data = text.encode()
             for place in places:
                 at = place["at"]
-                for column, value in zip(
-                    columns,
-                    (doc_id, text_hash, place["anchor"], at, (data[max(0, at - LENGTH + GRAM) : at][::-1], data[at : at + LENGTH])),
-                    strict=True,
-                ):
-                    column.append(value)
-        before, after = zip(*columns[4], strict=True) if columns[4] else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
-             pa.array(columns[3], pa.int32()), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
-            names=["doc_id", "text_hash", "anchor", "at", "before", "after"],
-        )
+                before = data[max(0, at - LENGTH + GRAM) : at][::-1]
+                rows.append((place["anchor"], place["context"], place["copies"], before, data[at : at + LENGTH]))
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
 def _reach_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,16 +258,27 @@ def _reach_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 # Removal
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text_hash, spans) to the same with overlapping and touching spans joined."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in batches:
+        joined = []
+        for spans in batch.column(2).to_pylist():
+            runs: list[dict] = []
+            for span in sorted(spans, key=lambda s: s["start"]):
+                if runs and span["start"] <= runs[-1]["end"]:
+                    runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                else:
+                    runs.append(span)
+            joined.append(runs)
+        columns = [batch.column(0), batch.column(1), pa.array(joined, kind)]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "spans"])
+
+
 def _cut(data: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
-    """What is left of ``data`` without the spans, and how many runs they cover; spans that touch are one run."""
-    removed: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if removed and start <= removed[-1][1]:
-            removed[-1][1] = max(removed[-1][1], end)
-        else:
-            removed.append([start, end])
-    edges = [0, *(x for span in removed for x in span), len(data)]
-    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), len(removed)
+    """What is left of ``data`` without the spans, which are in order and apart, and their number."""
+    edges = [0, *(x for span in spans or () for x in (span["start"], span["end"])), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), len(spans or ())
 
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -330,28 +341,31 @@ def _with_spans(documents: DataFrame) -> DataFrame:
     columns = [F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"]
     texts = documents.select(*columns)
     long_texts = texts.drop("row").filter(F.octet_length("text") >= LENGTH)
-    placed = long_texts.mapInArrow(_anchor_rows, "doc_id long, text_hash long, anchor long, at int")
+    placed = long_texts.mapInArrow(_anchor_rows, "doc_id long, text_hash long, anchor long, context long, at int")
     repeated = materialize(placed.groupBy("anchor").count().filter("count > 1").select("anchor"))
+    placed = placed.join(small_enough(repeated), "anchor")
+    # Of equal surroundings, one place stands for all.
+    chosen = placed.groupBy("anchor", "context").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "at")).alias("place")
+    )
     places = materialize(
-        placed.join(small_enough(repeated), "anchor")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("anchor", "at")).alias("places"))
+        chosen.groupBy("place.doc_id", "place.text_hash")
+        .agg(F.collect_list(F.struct("anchor", "context", "copies", "place.at")).alias("places"))
     )
-    around = (
+    contexts = (
         long_texts.join(small_enough(places), ["doc_id", "text_hash"])
-        .select("doc_id", "text_hash", "text", "places")
-        .mapInArrow(_context_rows, "doc_id long, text_hash long, anchor long, at int, before binary, after binary")
-        .withColumn("context", F.xxhash64("anchor", "before", "after"))
+        .select("text", "places")
+        .mapInArrow(_context_rows, "anchor long, context long, copies long, before binary, after binary")
+        # Rows repeated in full give the chosen place more than once.
+        .distinct()
     )
-    # Equal surroundings are sorted once; the map side already combines them.
-    contexts = around.groupBy("anchor", "context", "before", "after").agg(F.count("*").alias("copies"))
     reach = materialize(_reaches(materialize(contexts)))
     span = F.struct((F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("end"))
     spans = materialize(
-        around.select("doc_id", "text_hash", "at", "context")
-        .join(small_enough(reach), "context")
+        placed.join(small_enough(reach), "context")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(span).alias("spans"))
+        .mapInArrow(_runs, "doc_id long, text_hash long, spans array<struct<start: int, end: int>>")
     )
     return texts.join(small_enough(spans), ["doc_id", "text_hash"], "left")
 
