@@ -1,10 +1,14 @@
-"""Choosing between broadcast and shuffle joins by measured size."""
+"""Keeping data small: broadcasts by measured size, compressed intermediate tables and small Arrow batches."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priorsight.session import shared_dir
+
 #: Largest table, in bytes of its columns, that is copied to every executor.
 BROADCAST_BYTES = 48 << 20
 
@@ -27,6 +31,16 @@ def small_enough(table: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(table) if total <= most else table
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once into a compressed table in the session's shared folder.
+
+    For text this takes a fraction of a checkpoint's space.
+    """
+    path = f"{shared_dir(table.sparkSession)}/stored-{uuid.uuid4().hex}"
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def limit_arrow_batches(table: DataFrame, rows: int = 1_000, most: int = 4 << 20) -> None:
     """Have the session of ``table`` hand rows to Python in batches of at most ``rows`` and about ``most`` bytes.
 

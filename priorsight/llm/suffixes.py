@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priorsight.llm.bytehash import BASE, mix, powers, prefix_hashes, small_batches, text_blocks
-from priorsight.llm.sizes import limit_arrow_batches, small_enough
+from priorsight.llm.sizes import limit_arrow_batches, small_enough, stored
 from priorsight.session import materialize
 
 LENGTH, GRAM = 200, 100
@@ -356,10 +356,9 @@ def _with_spans(documents: DataFrame) -> DataFrame:
         long_texts.join(small_enough(places), ["doc_id", "text_hash"])
         .select("text", "places")
         .mapInArrow(_context_rows, "anchor long, context long, copies long, before binary, after binary")
-        # Rows repeated in full give the chosen place more than once.
-        .distinct()
     )
-    reach = materialize(_reaches(materialize(contexts)))
+    # Rows repeated in full give their places more than once; where these crowd an anchor, its parts combine.
+    reach = materialize(_reaches(stored(contexts)))
     span = F.struct((F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("end"))
     spans = materialize(
         placed.join(small_enough(reach), "context")
