@@ -81,15 +81,17 @@ def enrich_requests(
     """Star join of current requests to raw payer, procedure and provider tables.
 
     Unmatched keys keep their request row with NULL attributes.  Dimension
-    sides are broadcast only after their size is checked.
+    sides are broadcast only after their size is checked.  Request columns that
+    ``current`` leaves out stay out, unless SLA fields are derived from them.
     """
     payer_dim = payer_attributes(payers).withColumnsRenamed(
         {"avg_response_hrs": "payer_avg_response_hrs", "base_denial_rate": "payer_base_denial_rate"}
     )
     procedure_dim = procedure_attributes(procedures).withColumnRenamed("specialty", "procedure_specialty")
     provider_dim = provider_attributes(providers)
-    fact = normalize_request_status(current.select(*REQUEST_COLUMNS))
+    fact = normalize_request_status(current.select(*[c for c in REQUEST_COLUMNS if c in current.columns]))
     joined = left_join_dim(fact, payer_dim, "payer_id")
     joined = left_join_dim(joined, procedure_dim, "procedure_code")
     joined = left_join_dim(joined, provider_dim, "provider_npi")
-    return with_sla_fields(joined).select(*ENRICHED_COLUMNS)
+    enriched = with_sla_fields(joined)
+    return enriched.select(*[c for c in ENRICHED_COLUMNS if c in enriched.columns])

@@ -66,6 +66,23 @@ WEEKLY_COLUMNS = [
     "denial_rate_pct",
 ]
 
+#: What the watchlist needs of a request: long denial texts are neither read nor shuffled.
+WATCH_REQUEST_COLUMNS = [
+    "request_id",
+    "patient_id",
+    "provider_npi",
+    "payer_id",
+    "procedure_code",
+    "submitted_at",
+    "status",
+    "is_urgent",
+    "sla_limit_hours",
+    "sla_breach_flag",
+    "approaching_breach",
+    "days_pending",
+    "auto_approve_score",
+]
+
 WATCHLIST_COLUMNS = [
     "request_id",
     "patient_id",

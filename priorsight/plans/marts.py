@@ -44,7 +44,8 @@ def run_weekly_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sla_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending requests within 12 hours of their limit or past it."""
-    return marts.sla_watch(enriched(spark, data_dir))
+    dimensions = [table(spark, data_dir, name) for name in ("payers", "procedures", "providers")]
+    return marts.sla_watch(enrich_requests(current(spark, data_dir, marts.WATCH_REQUEST_COLUMNS), *dimensions))
 
 
 def run_top_denial_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,34 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priorsight.operators import marts, monitor
+from priorsight.operators import monitor
 from priorsight.plans.inputs import current, table
-from priorsight.plans.marts import SLA_WATCHLIST_SQL, enriched, run_payer_summary, run_procedure_summary
+from priorsight.plans.marts import SLA_WATCHLIST_SQL, run_payer_summary, run_procedure_summary, run_sla_watchlist
 from priorsight.plans.sqltext import CURRENT, avg_hours, count_when, pct, strip
 
-KPI_REQUEST_COLUMNS = [
-    "payer_id",
-    "status",
-    "elapsed_hours",
-    "sla_breach_flag",
-    "approaching_breach",
-    "days_pending",
-    "sla_limit_hours",
-]
-
 
 def run_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, average decision hours, denial rate, breaches and watchlist counts."""
-    return monitor.headline_kpis(current(spark, data_dir, KPI_REQUEST_COLUMNS))
+    return monitor.headline_kpis(current(spark, data_dir, monitor.KPI_REQUEST_COLUMNS))
 
 
 def run_dashboard_slice(spark: SparkSession, data_dir: str, payer_ids: Sequence[str] = ()) -> DataFrame:
     """Headline figures restricted to a set of payer ids (empty = all payers)."""
-    return monitor.dashboard_slice(current(spark, data_dir, KPI_REQUEST_COLUMNS), payer_ids)
+    return monitor.dashboard_slice(current(spark, data_dir, monitor.KPI_REQUEST_COLUMNS), payer_ids)
 
 
 def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.sla_watch(enriched(spark, data_dir))
+    return run_sla_watchlist(spark, data_dir)
 
 
 def run_filter_watchlist(
