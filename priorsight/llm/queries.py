@@ -5,10 +5,23 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priorsight.llm import minhash, mixing, neighbours, pieces, quality, sharding, suffixes, urlfilter, vectordedup
+from priorsight.llm import (
+    filteraudit,
+    minhash,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    secretscan,
+    sharding,
+    spellings,
+    suffixes,
+    urlfilter,
+    vectordedup,
+)
 
 #: Address rules of the page filter; the longest that fits decides.
 URL_RULES = {
@@ -81,3 +94,32 @@ def run_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page addresses may be crawled, by rules and by the words in them?"""
     return urlfilter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def token_ranks(path: str | None = None) -> bytes:
+    """A vocabulary in tiktoken's format; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+
+
+def run_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do documents hold passwords, keys and other secrets?  ``base_sha256`` is the digest of the spans found by pattern."""
+    found = secretscan.find_secrets(_table(spark, data_dir, "documents"), token_ranks())
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secretscan.KINDS]
+    patterns = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *counts[:3], F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3])
+
+
+def run_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What does each of five text filters remove, by language and for every order in which they could run?"""
+    judged = filteraudit.judge_texts(_table(spark, data_dir, "documents")).withColumnRenamed("lang", "part")
+    return filteraudit.audit_filters(judged, _table(spark, data_dir, "labels"))
+
+
+def run_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words are rare spellings of a frequent one?  One word in 31 is mistyped first, to have known slips."""
+    words = spellings.count_words(_table(spark, data_dir, "documents"), slips=31)
+    return spellings.group_spellings(words)
