@@ -108,7 +108,10 @@ def run_secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secretscan.KINDS]
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in secretscan.KINDS]
     patterns = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select("doc_id", *counts[:3], F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3])
 
