@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priorsight.operators import monitor
+from priorsight.operators import dashboard, monitor
 from priorsight.plans.inputs import current, table
 from priorsight.plans.marts import SLA_WATCHLIST_SQL, run_payer_summary, run_procedure_summary, run_sla_watchlist
-from priorsight.plans.sqltext import CURRENT, avg_hours, count_when, pct, strip
+from priorsight.plans.sqltext import CURRENT, MONTH, WEEK, avg_hours, count_when, pct, strip
 
 
 def run_headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def run_top_denied_procedures(spark: SparkSession, data_dir: str, k: int = 15) -
     return monitor.top_denied_procedures(run_procedure_summary(spark, data_dir), k)
 
 
+def run_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What do the eight dashboard charts show, unfiltered and for each payer alone?"""
+    return dashboard.dashboard_charts(current(spark, data_dir, dashboard.CHART_REQUEST_COLUMNS), table(spark, data_dir, "procedures"))
+
+
 def _kpi_sql(where: str = "TRUE") -> str:
     watch = "status = 'pending' AND (approaching_breach OR days_pending >= sla_limit_hours)"
     at_risk = f"{watch} AND NOT coalesce(days_pending >= sla_limit_hours, false) AND approaching_breach"
@@ -114,3 +119,33 @@ SELECT CAST(row_number() OVER (ORDER BY denial_rate_pct DESC NULLS LAST, agg.pro
 FROM agg LEFT JOIN procedures p ON agg.procedure_code = p.procedure_code
 ORDER BY rank LIMIT 15
 """
+
+
+def _chart_sql(chart: str, value: str, where: str = "TRUE", payer: str = "", category: str = "", period: str = "") -> str:
+    return f"""
+SELECT payer_filter, '{chart}' AS chart, {payer or 'CAST(NULL AS VARCHAR)'} AS payer_id,
+       {category or 'CAST(NULL AS VARCHAR)'} AS category, {period or 'CAST(NULL AS DATE)'} AS period, CAST({value} AS DOUBLE) AS value
+FROM shown WHERE {where} GROUP BY ALL"""
+
+
+_SHARE_DENIED = pct(count_when("status = 'denied'"), "count(*)")
+
+DASHBOARD_CHARTS_SQL = f"""
+WITH {CURRENT},
+shown AS (SELECT f.payer_filter, cur.*, {strip('p.specialty')} AS specialty
+          FROM cur LEFT JOIN procedures p ON cur.procedure_code = p.procedure_code,
+               unnest(list_distinct([payer_id]) || [NULL]) AS f(payer_filter))
+""" + " UNION ALL ".join(
+    [
+        _chart_sql("approval_time", avg_hours("elapsed_hours", 2, _DECIDED), payer="payer_id"),
+        _chart_sql("breach_rate", pct(count_when("sla_breach_flag"), count_when(_DECIDED)), payer="payer_id"),
+        _chart_sql(
+            "denial_reasons", "count(*)", "status = 'denied' AND denial_reason_code IS NOT NULL", "payer_id", "denial_reason_code"
+        ),
+        _chart_sql("procedure_denials", _SHARE_DENIED, category="procedure_code"),
+        _chart_sql("specialty_denials", _SHARE_DENIED, category="specialty"),
+        _chart_sql("pending_urgency", "count(*)", "status = 'pending'", category="CASE WHEN is_urgent THEN 'Expedited' ELSE 'Standard' END"),
+        _chart_sql("approval_trend", pct(count_when("status = 'approved'"), "count(*)"), _DECIDED, "payer_id", period=MONTH),
+        _chart_sql("weekly_compliance", pct(count_when("sla_breach_flag = false"), "count(*)"), _DECIDED, period=WEEK),
+    ]
+)
