@@ -79,7 +79,11 @@ SELECT DISTINCT request_id, created_at,
 FROM pa_requests
 """
 
-_AGE = _hours_2dp(f"({_AS_OF_US} - epoch_us(submitted_at))")
+def _age(as_of: str) -> str:
+    return _hours_2dp(f"({as_of} - epoch_us(submitted_at))")
+
+
+_AGE = _age(_AS_OF_US)
 
 SLA_CLOCK_AS_OF_SQL = f"""
 WITH {CURRENT}
@@ -95,11 +99,20 @@ SELECT request_id,
 FROM cur
 """
 
-SLA_WATCHLIST_AS_OF_SQL = f"""
-WITH {CURRENT},
-a AS (SELECT request_id, payer_id, CASE WHEN is_urgent THEN 24 ELSE 72 END AS sla_limit_hours, {_AGE} AS age_hours
-      FROM cur WHERE status = 'pending' AND submitted_at IS NOT NULL)
-SELECT request_id, payer_id, sla_limit_hours, age_hours, sla_limit_hours - age_hours AS hours_until_breach,
+_WATCHLIST = """
+SELECT {clock} request_id, payer_id, sla_limit_hours, age_hours, sla_limit_hours - age_hours AS hours_until_breach,
        CASE WHEN age_hours >= sla_limit_hours THEN 'Breached' ELSE 'At Risk' END AS sla_status
-FROM a WHERE age_hours >= sla_limit_hours - 12
+FROM (SELECT *, CASE WHEN is_urgent THEN 24 ELSE 72 END AS sla_limit_hours, {age} AS age_hours
+      FROM (SELECT * EXCLUDE (sla_limit_hours) FROM cur) {clocks}
+      WHERE status = 'pending' AND submitted_at IS NOT NULL)
+WHERE age_hours >= sla_limit_hours - 12
 """
+
+SLA_WATCHLIST_AS_OF_SQL = f"WITH {CURRENT}" + _WATCHLIST.format(clock="", age=_AGE, clocks="")
+
+#: The watchlist at the default clock and one and two days later.
+SLA_WATCHLIST_CLOCKS_SQL = f"WITH {CURRENT}" + _WATCHLIST.format(
+    clock="make_timestamptz(clock) AS as_of,",
+    age=_age("clock"),
+    clocks=f", (SELECT {_AS_OF_US} + n * 86400000000 AS clock FROM range(3) t(n))",
+)
