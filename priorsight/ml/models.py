@@ -11,6 +11,7 @@ same rows reproduces the same models.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -24,13 +25,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from priorsight.functions.exprs import pct_half_up
-from priorsight.ml.features import FEATURES, UNKNOWN_REASON
+from priorsight.ml.features import FEATURES, UNKNOWN_REASON, scoring_features
 from priorsight.ml.metrics import classification_report, roc_auc
-from priorsight.ml.splits import balanced_weights, exact_split, stratified_split
+from priorsight.ml.splits import balanced_weights, exact_split
 from priorsight.operators.joins import checked_broadcast
+from priorsight.session import materialize
 
 SEED = 42
 
@@ -59,8 +60,8 @@ class ReasonParams:
     rows_per_partition: int = 50_000
 
 
-def assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
+def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
 def ordered_for_training(df: DataFrame, partitions: int) -> DataFrame:
@@ -74,9 +75,11 @@ def _partitions(rows: DataFrame, rows_per_partition: int) -> int:
     return max(1, -(-n // rows_per_partition))
 
 
-def approval_probability(model: RandomForestClassificationModel, features: DataFrame) -> DataFrame:
+def approval_probability(
+    model: RandomForestClassificationModel, rows: DataFrame, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Adds ``approval_probability``, the model's probability of class 1 (approved)."""
-    scored = model.transform(assemble(features))
+    scored = model.transform(assemble(rows, features))
     return scored.withColumn("approval_probability", vector_to_array("probability")[1]).drop(
         "features", "rawPrediction", "probability", "prediction"
     )
@@ -87,10 +90,9 @@ def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams(
 
     Returns ``(model, report)``; ``report`` has one row per metric.
     """
-    spark = features.sparkSession
-    split = stratified_split(features, "target", 0.2, params.seed)
-    rows = features.join(split.select("request_id", "is_test"), "request_id")
-    weights = balanced_weights(split)
+    # Stored once: fitting, weights and every metric read the same split rows.
+    rows = materialize(exact_split(features, "request_id", ["target"], 0.2, params.seed))
+    weights = balanced_weights(rows)
     # One row per class (two at most): small by construction.
     train = rows.where(~F.col("is_test")).join(F.broadcast(weights.select("target", "weight")), "target")
     train = assemble(ordered_for_training(train, _partitions(train, params.rows_per_partition))).persist()
@@ -106,8 +108,9 @@ def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams(
     )
     model = forest.fit(train)
     train.unpersist()
-    test = approval_probability(model, rows.where(F.col("is_test")))
-    report = approval_report(rows, test)
+    test = approval_probability(model, rows.where(F.col("is_test"))).persist()
+    report = materialize(approval_report(rows, test))
+    test.unpersist()
     return model, report
 
 
@@ -154,13 +157,15 @@ def reason_rows(features: DataFrame, reason_dict: DataFrame, seed: int = SEED) -
     return exact_split(labelled, "request_id", (), 0.2, seed)
 
 
-def reason_probabilities(model: OneVsRestModel, features: DataFrame, labels: list[str]) -> DataFrame:
+def reason_probabilities(
+    model: OneVsRestModel, rows: DataFrame, labels: Sequence[str], features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Adds ``reason_probabilities``: reason -> probability, normalised to sum to 1.
 
     Each per-reason boosted model yields a margin m; its probability is
     1 / (1 + exp(-2m)), and the per-row values are divided by their sum.
     """
-    scored = model.transform(assemble(features))
+    scored = model.transform(assemble(rows, features))
     raw = vector_to_array("rawPrediction")
     sig = F.transform(raw, lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
     total = F.aggregate(sig, F.lit(0.0), lambda acc, x: acc + x)
@@ -232,92 +237,99 @@ def top_reason_expr(probabilities: str) -> F.Column:
 
 @dataclass
 class ModelBundle:
-    """Everything needed to score: models, dictionaries, feature order, lookups."""
+    """Everything needed to score: models, dictionaries, feature order, lookups.
+
+    ``reason_labels`` names the reason model's classes in order, as it was trained.
+    """
 
     approval: RandomForestClassificationModel
     reason: OneVsRestModel | None
+    reason_labels: list[str]
     dictionaries: DataFrame
     payer_lookup: DataFrame
     procedure_lookup: DataFrame
     features: list[str]
 
-    def reason_labels(self) -> list[str]:
-        rows = (
-            self.dictionaries.where(F.col("dictionary") == "reason").orderBy("code").select("value").collect()
-        )
-        return [r["value"] for r in rows]
+    def candidate_features(self, candidates: DataFrame) -> DataFrame:
+        """The model features of new requests, from the bundle's own dictionaries and lookups."""
+        return scoring_features(candidates, self.dictionaries, self.payer_lookup, self.procedure_lookup)
+
+
+def _save(table: DataFrame, bundle_dir: str, name: str) -> None:
+    table.write.mode("overwrite").parquet(os.path.join(bundle_dir, name))
+
+
+def _save_list(spark: SparkSession, values: Sequence[str], bundle_dir: str, name: str) -> None:
+    _save(spark.createDataFrame(list(enumerate(values)), "position int, value string"), bundle_dir, name)
+
+
+def _load_list(spark: SparkSession, bundle_dir: str, name: str) -> list[str]:
+    return [r["value"] for r in spark.read.parquet(os.path.join(bundle_dir, name)).orderBy("position").collect()]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-def save_approval_part(bundle_dir: str, model, dictionaries, payer_lk, procedure_lk, report) -> None:
-    spark = dictionaries.sparkSession
+def save_approval_part(
+    bundle_dir: str,
+    model: RandomForestClassificationModel,
+    dictionaries: DataFrame,
+    payer_lookup: DataFrame,
+    procedure_lookup: DataFrame,
+    features: Sequence[str] = FEATURES,
+) -> None:
     model.write().overwrite().save(os.path.join(bundle_dir, "approval_model"))
-    dictionaries.write.mode("overwrite").parquet(os.path.join(bundle_dir, "dictionaries"))
-    payer_lk.write.mode("overwrite").parquet(os.path.join(bundle_dir, "payer_lookup"))
-    procedure_lk.write.mode("overwrite").parquet(os.path.join(bundle_dir, "procedure_lookup"))
-    order = spark.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string")
-    order.write.mode("overwrite").parquet(os.path.join(bundle_dir, "feature_order"))
-    report.write.mode("overwrite").parquet(os.path.join(bundle_dir, "approval_report"))
+    for name, table in (("dictionaries", dictionaries), ("payer_lookup", payer_lookup), ("procedure_lookup", procedure_lookup)):
+        _save(table, bundle_dir, name)
+    _save_list(dictionaries.sparkSession, features, bundle_dir, "feature_order")
 
 
-def save_reason_part(bundle_dir: str, model: OneVsRestModel, report: DataFrame) -> None:
+def save_reason_part(spark: SparkSession, bundle_dir: str, model: OneVsRestModel, labels: Sequence[str]) -> None:
     model.write().overwrite().save(os.path.join(bundle_dir, "reason_model"))
-    report.write.mode("overwrite").parquet(os.path.join(bundle_dir, "reason_report"))
+    _save_list(spark, labels, bundle_dir, "reason_labels")
 
 
-def has_approval_part(spark: SparkSession, bundle_dir: str) -> bool:
-    return _exists(spark, os.path.join(bundle_dir, "approval_report"))
+def save_report(report: DataFrame, bundle_dir: str, name: str) -> DataFrame:
+    """Store a part's evaluation report, which also marks the part as complete, and read it back."""
+    _save(report, bundle_dir, name)
+    return report.sparkSession.read.parquet(os.path.join(bundle_dir, name))
 
 
-def has_reason_part(spark: SparkSession, bundle_dir: str) -> bool:
-    return _exists(spark, os.path.join(bundle_dir, "reason_report"))
+def has_part(spark: SparkSession, bundle_dir: str, report: str) -> bool:
+    """Whether the part that ends with this ``report`` was stored whole."""
+    return _exists(spark, os.path.join(bundle_dir, report, "_SUCCESS"))
 
 
-def save_bundle(bundle: ModelBundle, bundle_dir: str) -> None:
-    spark = bundle.dictionaries.sparkSession
-    bundle.approval.write().overwrite().save(os.path.join(bundle_dir, "approval_model"))
+def save_bundle(spark: SparkSession, bundle: ModelBundle, bundle_dir: str) -> None:
+    save_approval_part(
+        bundle_dir, bundle.approval, bundle.dictionaries, bundle.payer_lookup, bundle.procedure_lookup, bundle.features
+    )
     if bundle.reason is not None:
-        bundle.reason.write().overwrite().save(os.path.join(bundle_dir, "reason_model"))
-    bundle.dictionaries.write.mode("overwrite").parquet(os.path.join(bundle_dir, "dictionaries"))
-    bundle.payer_lookup.write.mode("overwrite").parquet(os.path.join(bundle_dir, "payer_lookup"))
-    bundle.procedure_lookup.write.mode("overwrite").parquet(os.path.join(bundle_dir, "procedure_lookup"))
-    order = spark.createDataFrame(list(enumerate(bundle.features)), "position int, feature string")
-    order.write.mode("overwrite").parquet(os.path.join(bundle_dir, "feature_order"))
-
-
-def _has_model(spark: SparkSession, path: str) -> bool:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+        save_reason_part(spark, bundle_dir, bundle.reason, bundle.reason_labels)
 
 
 def load_bundle(spark: SparkSession, bundle_dir: str) -> ModelBundle:
-    approval = RandomForestClassificationModel.load(os.path.join(bundle_dir, "approval_model"))
-    reason_path = os.path.join(bundle_dir, "reason_model")
     # Only a bundle without a reason model may lack it; one that cannot be loaded is an error.
-    reason = OneVsRestModel.load(reason_path) if _has_model(spark, reason_path) else None
-    order = spark.read.parquet(os.path.join(bundle_dir, "feature_order")).orderBy("position").collect()
+    reason_path = os.path.join(bundle_dir, "reason_model")
+    has_reason = _exists(spark, reason_path)
     return ModelBundle(
-        approval=approval,
-        reason=reason,
+        approval=RandomForestClassificationModel.load(os.path.join(bundle_dir, "approval_model")),
+        reason=OneVsRestModel.load(reason_path) if has_reason else None,
+        reason_labels=_load_list(spark, bundle_dir, "reason_labels") if has_reason else [],
         dictionaries=spark.read.parquet(os.path.join(bundle_dir, "dictionaries")),
         payer_lookup=spark.read.parquet(os.path.join(bundle_dir, "payer_lookup")),
         procedure_lookup=spark.read.parquet(os.path.join(bundle_dir, "procedure_lookup")),
-        features=[r["feature"] for r in order],
+        features=_load_list(spark, bundle_dir, "feature_order"),
     )
 
 
-def score(bundle: ModelBundle, features: DataFrame) -> DataFrame:
-    """approval_probability, denial_risk and reason_probabilities per feature row."""
-    scored = approval_probability(bundle.approval, features)
+def score(bundle: ModelBundle, candidates: DataFrame) -> DataFrame:
+    """approval_probability, denial_risk and reason_probabilities of new requests, from the bundle alone."""
+    scored = approval_probability(bundle.approval, bundle.candidate_features(candidates), bundle.features)
     if bundle.reason is not None:
-        scored = reason_probabilities(bundle.reason, scored, bundle.reason_labels())
+        scored = reason_probabilities(bundle.reason, scored, bundle.reason_labels, bundle.features)
     else:
         scored = scored.withColumn("reason_probabilities", F.lit(None).cast("map<string,double>"))
     return scored.select(

@@ -175,6 +175,9 @@ def run_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ models
 
 
+APPROVAL_REPORT, REASON_REPORT = "approval_report", "reason_report"
+
+
 def bundle_dir(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, data_dir, "model_bundle")
 
@@ -186,15 +189,9 @@ def run_train_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, report = models.train_approval(feats)
     out = bundle_dir(spark, data_dir)
     _forget(spark, data_dir)
-    models.save_approval_part(
-        out,
-        model,
-        dicts,
-        features.payer_lookup(table(spark, data_dir, "payers")),
-        features.procedure_lookup(table(spark, data_dir, "procedures")),
-        report,
-    )
-    return spark.read.parquet(os.path.join(out, "approval_report"))
+    lookups = features.payer_lookup(table(spark, data_dir, "payers")), features.procedure_lookup(table(spark, data_dir, "procedures"))
+    models.save_approval_part(out, model, dicts, *lookups)
+    return models.save_report(report, out, APPROVAL_REPORT)
 
 
 def run_train_reason_model(spark: SparkSession, data_dir: str, params: models.ReasonParams = models.ReasonParams()) -> DataFrame:
@@ -205,9 +202,8 @@ def run_train_reason_model(spark: SparkSession, data_dir: str, params: models.Re
     model = models.train_reason(rows, len(labels), params)
     out = bundle_dir(spark, data_dir)
     _forget(spark, data_dir)
-    report = models.reason_report(rows, model, labels)
-    models.save_reason_part(out, model, report)
-    return spark.read.parquet(os.path.join(out, "reason_report"))
+    models.save_reason_part(spark, out, model, labels)
+    return models.save_report(models.reason_report(rows, model, labels), out, REASON_REPORT)
 
 
 # Bundles loaded in this process, per Spark application and bundle folder.
@@ -225,9 +221,9 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> models.ModelBundle:
     key = (spark.sparkContext.applicationId, out)
     if key in _LOADED:
         return _LOADED[key]
-    if not models.has_approval_part(spark, out):
+    if not models.has_part(spark, out, APPROVAL_REPORT):
         run_train_approval_model(spark, data_dir)
-    if not models.has_reason_part(spark, out):
+    if not models.has_part(spark, out, REASON_REPORT):
         run_train_reason_model(spark, data_dir)
     _LOADED[key] = models.load_bundle(spark, out)
     return _LOADED[key]
@@ -243,17 +239,9 @@ def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("feature", "importance", rank.alias("rank"))
 
 
-def candidate_features(spark: SparkSession, data_dir: str, bundle: models.ModelBundle) -> DataFrame:
-    return features.scoring_features(
-        table(spark, data_dir, "auth_candidates"), bundle.dictionaries, table(spark, data_dir, "payers"),
-        table(spark, data_dir, "procedures"),
-    )
-
-
 def run_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval probability, denial risk and every reason's probability per candidate."""
-    bundle = ensure_bundle(spark, data_dir)
-    return models.score(bundle, candidate_features(spark, data_dir, bundle))
+    return models.score(ensure_bundle(spark, data_dir), table(spark, data_dir, "auth_candidates"))
 
 
 def scored_candidates(scored: DataFrame) -> DataFrame:
@@ -281,13 +269,16 @@ def run_model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bundle, reload it, and compare candidate scores before and after."""
     bundle = ensure_bundle(spark, data_dir)
     copy_dir = job_dir(spark, data_dir, "model_bundle_copy")
-    models.save_bundle(bundle, copy_dir)
-    reloaded = models.load_bundle(spark, copy_dir)
-    feats = materialize(candidate_features(spark, data_dir, bundle))
-    before = models.score(bundle, feats).select(
+    models.save_bundle(spark, bundle, copy_dir)
+    return compare_bundles(bundle, models.load_bundle(spark, copy_dir), table(spark, data_dir, "auth_candidates"))
+
+
+def compare_bundles(bundle: models.ModelBundle, other: models.ModelBundle, candidates: DataFrame) -> DataFrame:
+    """Per candidate, whether two bundles score alike, each with its own dictionaries and lookups."""
+    before = models.score(bundle, candidates).select(
         "request_id", F.col("approval_probability").alias("p0"), advice.top_reasons_array().alias("r0")
     )
-    after = models.score(reloaded, feats).select(
+    after = models.score(other, candidates).select(
         "request_id", F.col("approval_probability").alias("p1"), advice.top_reasons_array().alias("r1")
     )
     both = before.join(after, "request_id", "full")

@@ -27,6 +27,7 @@ def trained(spark, sf_small):
     bundle = models.ModelBundle(
         approval=approval,
         reason=reason,
+        reason_labels=labels,
         dictionaries=dicts,
         payer_lookup=features.payer_lookup(table(spark, sf_small, "payers")),
         procedure_lookup=features.procedure_lookup(table(spark, sf_small, "procedures")),
@@ -50,27 +51,37 @@ def test_importances_sum_to_one(trained):
 
 def test_reason_probabilities_sum_to_one(spark, sf_small, trained):
     bundle, _, _, labels = trained
-    scored = models.score(bundle, ml_jobs.candidate_features(spark, sf_small, bundle))
+    scored = models.score(bundle, table(spark, sf_small, "auth_candidates"))
     sums = scored.select(F.aggregate(F.map_values("reason_probabilities"), F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert all(abs(r.s - 1.0) < 1e-6 for r in sums.collect())
     keys = scored.select(F.map_keys("reason_probabilities").alias("k")).first().k
     assert keys == labels
 
 
-def test_bundle_round_trip_scores_identically(spark, sf_small, trained):
-    bundle, _, _, _ = trained
+def test_a_reloaded_bundle_scores_alike_and_a_damaged_one_does_not(spark, sf_small, trained):
+    bundle, _, _, labels = trained
+    candidates = table(spark, sf_small, "auth_candidates")
     folder = tempfile.mkdtemp(prefix="bundle-test-")
-    models.save_bundle(bundle, folder)
-    again = models.load_bundle(spark, folder)
-    feats = ml_jobs.candidate_features(spark, sf_small, bundle)
-    a = {r.request_id: (r.approval_probability, r.reason_probabilities) for r in models.score(bundle, feats).collect()}
-    b = {r.request_id: (r.approval_probability, r.reason_probabilities) for r in models.score(again, feats).collect()}
-    assert a == b
+    models.save_bundle(spark, bundle, folder)
+    alike = ml_jobs.compare_bundles(bundle, models.load_bundle(spark, folder), candidates).collect()
+    assert len(alike) == candidates.count() and all(r.same_approval and r.same_reasons for r in alike)
+
+    damaged = models.load_bundle(spark, folder)
+    damaged.dictionaries = damaged.dictionaries.withColumn("code", F.lit(0))
+    damaged.reason_labels = labels[::-1]
+    differ = ml_jobs.compare_bundles(bundle, damaged, candidates).collect()
+    assert not all(r.same_approval for r in differ) and not any(r.same_reasons for r in differ)
+
+
+def test_training_twice_gives_the_same_report(spark, sf_small, trained):
+    rows = ml_jobs.run_request_features(spark, sf_small).repartition(7)
+    again = models.train_approval(rows, models.ApprovalParams(num_trees=20))[1]
+    assert sorted(again.collect()) == sorted(trained[1].collect())
 
 
 def test_candidate_scores_follow_their_laws(spark, sf_small, trained):
     bundle, _, _, _ = trained
-    scored = ml_jobs.scored_candidates(models.score(bundle, ml_jobs.candidate_features(spark, sf_small, bundle)))
+    scored = ml_jobs.scored_candidates(models.score(bundle, table(spark, sf_small, "auth_candidates")))
     rows = scored.collect()
     assert len(rows) == table(spark, sf_small, "auth_candidates").count()
     for r in rows:
