@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from priorsight.llm.bytehash import small_batches
 from priorsight.llm.sizes import limit_arrow_batches
 
-#: Solved words that a task remembers before it starts anew.
+#: Solved words that a worker remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
 
 #: Score below the rarest piece for a character that no piece covers; it is written as its bytes.
@@ -56,9 +57,13 @@ class Vocabulary:
             self.bytes[i] = piece.encode()
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
+        # Decoding takes the first piece of a text from the second half, where pieces lack their first byte.
+        self.decoded = pa.array([*self.bytes, *(b[1:] for b in self.bytes)], pa.large_binary())
+        #: Words solved so far, and the bytes of their ids; a worker's next task goes on with them.
+        self.known: dict[str, bytes] = {}
         if len(self.byte_ids) < 256:
             raise ValueError("the vocabulary needs a piece for every byte")
-        if any(re.search(r"[^ ] |.\\n|\\n.", p, re.S) for p in self.pieces):
+        if any(re.search(r"[^ ] |.\n|\n.", p, re.S) for p in self.pieces):
             raise ValueError("a piece crosses the border between words")
 
     def solve(self, words: list[str]) -> Iterator[tuple[str, list[int]]]:
@@ -109,12 +114,14 @@ _WORD = re.compile(r"\n| *[^ \n]+| +")
 
 def _encoder(model: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
         vocabulary = _vocabulary(model)
+        known = vocabulary.known
         for part in small_batches(batches, 500):
             split = [_WORD.findall(" " + t) if t else [] for t in part.column(1).to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > REMEMBERED_WORDS:  # go on with the words of these texts, which hold the frequent ones
+                kept = {w: known[w] for words in split for w in words if w in known}
                 known.clear()
+                known.update(kept)
             new = {w for words in split for w in words if w not in known}
             known.update((w, array("i", ids).tobytes()) for w, ids in vocabulary.solve(sorted(new)))
             ids = [b"".join(map(known.__getitem__, words)) for words in split]
@@ -127,10 +134,20 @@ def _encoder(model: bytes):
 
 
 def _decode_rows(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
-    table, values = vocabulary.bytes, ids.flatten().to_pylist()
-    ends = np.cumsum(np.asarray(ids.value_lengths().fill_null(0)))
-    texts = [b"".join([table[i] for i in values[a:b]])[1:].decode("utf-8", "replace") for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-    return pa.array(texts, pa.string(), mask=np.asarray(ids.is_null()))
+    """The text of each list of ids: their pieces, taken in one go, lie in one buffer that is the joined text."""
+    lengths = np.asarray(ids.value_lengths().fill_null(0))
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    values = np.array(ids.flatten(), np.int64)
+    values[ends[:-1][lengths > 0]] += len(vocabulary.bytes)
+    taken = vocabulary.decoded.take(pa.array(values))
+    offsets = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset :][ends] if len(taken) else np.zeros(len(ends), np.int64)
+    data = taken.buffers()[2] if len(taken) and taken.buffers()[2] else pa.py_buffer(b"")
+    joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), data])
+    try:
+        texts = joined.cast(pa.large_string())
+    except pa.ArrowInvalid:  # ids that no text has, so that their bytes are no UTF-8
+        texts = pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.large_string())
+    return pc.if_else(ids.is_valid(), texts, None).cast(pa.string())
 
 
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
