@@ -30,8 +30,9 @@ SHALLOW_BYTES, KEY_BYTES = 16, 8
 #: Contexts sorted at once; all those around equal anchors stay together.
 SORTED_AT_ONCE = 20_000
 
-#: An anchor with more different contexts has them sorted in parts, each for this many starts of a repeated string.
-CROWDED, STARTS = 2_000, 5
+#: An anchor with more different contexts has them sorted in parts, each for this many starts of a repeated string,
+#: so that no task sorts all surroundings of a passage that very many texts share.
+CROWDED, STARTS = 256, 5
 
 
 # Sorting
@@ -206,8 +207,9 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.array(text + first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(keys.view(np.int64)),
-                 pa.array(contexts.view(np.int64)), pa.array((at - offsets[text]).astype(np.int32))],
-                names=["doc_id", "text_hash", "anchor", "context", "at"],
+                 pa.array(contexts.view(np.int64)), pa.array((at - offsets[text]).astype(np.int32)),
+                 pa.array(np.minimum(offsets[text + 1] - at, LENGTH).astype(np.int16))],
+                names=["doc_id", "text_hash", "anchor", "context", "at", "room"],
             )
 
 
@@ -341,32 +343,40 @@ def _with_spans(documents: DataFrame) -> DataFrame:
     columns = [F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"]
     texts = documents.select(*columns)
     long_texts = texts.drop("row").filter(F.octet_length("text") >= LENGTH)
-    placed = long_texts.mapInArrow(_anchor_rows, "doc_id long, text_hash long, anchor long, context long, at int")
-    repeated = materialize(placed.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    placed = placed.join(small_enough(repeated), "anchor")
+    placed = long_texts.mapInArrow(_anchor_rows, "doc_id long, text_hash long, anchor long, context long, at int, room short")
+    repeated = placed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("context") < F.max("context")).alias("differ"))
+    placed = placed.join(small_enough(materialize(repeated.filter("n > 1").drop("n"))), "anchor")
     # Of equal surroundings, one place stands for all.
-    chosen = placed.groupBy("anchor", "context").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "at")).alias("place")
+    chosen = materialize(
+        placed.groupBy("anchor", "context").agg(
+            F.count("*").alias("copies"), F.first("differ").alias("differ"),
+            F.min(F.struct("doc_id", "text_hash", "at", "room")).alias("place"),
+        )
+    )
+    # Surroundings that occur twice repeat in full; the others are compared with all others of their anchor.
+    known = chosen.filter("copies > 1").select(
+        "context", F.least("place.at", F.lit(LENGTH - GRAM)).alias("back"), F.col("place.room").cast("int").alias("ahead")
     )
+    chosen = chosen.filter("differ")
     places = materialize(
         chosen.groupBy("place.doc_id", "place.text_hash")
         .agg(F.collect_list(F.struct("anchor", "context", "copies", "place.at")).alias("places"))
     )
     contexts = (
-        long_texts.join(small_enough(places), ["doc_id", "text_hash"])
+        long_texts.join(places, ["doc_id", "text_hash"])
         .select("text", "places")
         .mapInArrow(_context_rows, "anchor long, context long, copies long, before binary, after binary")
     )
     # Rows repeated in full give their places more than once; where these crowd an anchor, its parts combine.
-    reach = materialize(_reaches(stored(contexts)))
+    reach = known.unionByName(_reaches(stored(contexts)).join(known, "context", "left_anti"))
     span = F.struct((F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("ahead")).alias("end"))
     spans = materialize(
-        placed.join(small_enough(reach), "context")
+        placed.join(reach, "context")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(span).alias("spans"))
         .mapInArrow(_runs, "doc_id long, text_hash long, spans array<struct<start: int, end: int>>")
     )
-    return texts.join(small_enough(spans), ["doc_id", "text_hash"], "left")
+    return texts.join(spans, ["doc_id", "text_hash"], "left")
 
 
 def remove_repeated_strings(documents: DataFrame) -> DataFrame:
