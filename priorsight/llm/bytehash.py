@@ -7,6 +7,7 @@ the hash of any substring from two of its entries.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -57,13 +58,21 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system: a worker that waits for its next task else keeps its largest size."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has and needs it
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that a task's working memory stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
         del batch
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -25,8 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from priorsight.llm.bytehash import small_batches
 from priorsight.llm.sizes import limit_arrow_batches
 
-#: Solved words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Solved words that a task remembers before it keeps only the frequent ones.
+REMEMBERED_WORDS = 150_000
 
 #: Score below the rarest piece for a character that no piece covers; it is written as its bytes.
 UNKNOWN_PENALTY = 10.0
@@ -59,8 +59,6 @@ class Vocabulary:
             self.bytes[i] = bytes([byte])
         # Decoding takes the first piece of a text from the second half, where pieces lack their first byte.
         self.decoded = pa.array([*self.bytes, *(b[1:] for b in self.bytes)], pa.large_binary())
-        #: Words solved so far, and the bytes of their ids; a worker's next task goes on with them.
-        self.known: dict[str, bytes] = {}
         if len(self.byte_ids) < 256:
             raise ValueError("the vocabulary needs a piece for every byte")
         if any(re.search(r"[^ ] |.\n|\n.", p, re.S) for p in self.pieces):
@@ -115,7 +113,7 @@ _WORD = re.compile(r"\n| *[^ \n]+| +")
 def _encoder(model: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
-        known = vocabulary.known
+        known: dict[str, bytes] = {}
         for part in small_batches(batches, 500):
             split = [_WORD.findall(" " + t) if t else [] for t in part.column(1).to_pylist()]
             if len(known) > REMEMBERED_WORDS:  # go on with the words of these texts, which hold the frequent ones

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -44,9 +45,10 @@ _LETTER[65:91] = _LETTER[97:123] = True
 _BAR[[10, ord("|")]] = True
 _MARK[[ord("!"), ord("?")]] = True
 
-#: Classes of bytes for shape features: letters and digits by kind, everything else as itself.
+#: Classes of bytes for shape features: ASCII letters and digits by kind, everything else as itself.
+#: Of other letters the first byte counts, which tells alphabets apart.
 _SHAPE = np.arange(256, dtype=np.uint64)
-_SHAPE[65:91], _SHAPE[97:123], _SHAPE[48:58], _SHAPE[128:] = 65, 97, 48, 128
+_SHAPE[65:91], _SHAPE[97:123], _SHAPE[48:58], _SHAPE[128:192] = 65, 97, 48, 128
 
 
 def describe(column: pa.Array, *, hashed: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
@@ -144,16 +146,17 @@ def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
 
     Vote patterns are counted over all documents (a few hundred rows at most);
     the scorer is fitted on ``FIT_DOCUMENTS`` of them, drawn by a hash of the
-    text.  Null and empty texts are judged like any text without marks of poor
-    quality.  Without documents every probability is 0.
+    text.  Null and empty texts get the probability of texts that no heuristic
+    finds poor.  Without documents every probability is 0.
     """
     limit_arrow_batches(documents)
     voted = materialize(documents.select(F.xxhash64("text").alias("text_hash"), _votes("text").alias("pattern")))
     counts = voted.groupBy("pattern").count().orderBy("pattern").toPandas()
-    weights, offset = np.zeros(BUCKETS), -50.0
+    weights, offset, unmarked = np.zeros(BUCKETS), -50.0, 0.0
     if len(counts):
         patterns = counts["pattern"].to_numpy()
         poor, _ = estimate_accuracies(patterns, counts["count"].to_numpy(), len(HEURISTICS))
+        unmarked = float(poor[patterns == 0][0]) if 0 in patterns else 0.0
         chosen = voted.select("text_hash").distinct().orderBy("text_hash").limit(FIT_DOCUMENTS)
         last = chosen.agg(F.max("text_hash")).first()[0]
         sample = documents.filter(F.xxhash64("text") <= last).select("text").distinct().mapInArrow(_feature_rows, "pattern int, features binary")
@@ -164,7 +167,8 @@ def fit_quality(documents: DataFrame) -> Callable[[Column], Column]:
     @F.arrow_udf("double")
     def poor_probability(texts: pa.Array) -> pa.Array:
         found = np.concatenate([*(features @ weights + offset for _, features in describe(texts)), np.zeros(0)])
-        return pa.array(1 / (1 + np.exp(-np.clip(found, -500, 500))))
+        empty = np.asarray(pc.binary_length(texts.fill_null(""))) == 0
+        return pa.array(np.where(empty, unmarked, 1 / (1 + np.exp(-np.clip(found, -500, 500)))))
 
     return poor_probability
 

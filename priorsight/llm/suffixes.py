@@ -344,12 +344,12 @@ def _with_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select(*columns)
     long_texts = texts.drop("row").filter(F.octet_length("text") >= LENGTH)
     placed = long_texts.mapInArrow(_anchor_rows, "doc_id long, text_hash long, anchor long, context long, at int, room short")
-    repeated = placed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("context") < F.max("context")).alias("differ"))
-    placed = placed.join(small_enough(materialize(repeated.filter("n > 1").drop("n"))), "anchor")
+    repeated = materialize(placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"))
+    placed = placed.join(small_enough(repeated), "anchor")
     # Of equal surroundings, one place stands for all.
     chosen = materialize(
         placed.groupBy("anchor", "context").agg(
-            F.count("*").alias("copies"), F.first("differ").alias("differ"),
+            F.count("*").alias("copies"), F.max("n").alias("n"),
             F.min(F.struct("doc_id", "text_hash", "at", "room")).alias("place"),
         )
     )
@@ -357,7 +357,7 @@ def _with_spans(documents: DataFrame) -> DataFrame:
     known = chosen.filter("copies > 1").select(
         "context", F.least("place.at", F.lit(LENGTH - GRAM)).alias("back"), F.col("place.room").cast("int").alias("ahead")
     )
-    chosen = chosen.filter("differ")
+    chosen = chosen.filter("copies < n")
     places = materialize(
         chosen.groupBy("place.doc_id", "place.text_hash")
         .agg(F.collect_list(F.struct("anchor", "context", "copies", "place.at")).alias("places"))

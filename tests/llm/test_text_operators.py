@@ -154,6 +154,16 @@ def test_quality_agrees_with_held_out_labels(spark):
     assert np.mean([r.kept == (r.quality == 1) for r in both]) > 0.97
 
 
+def test_quality_keeps_empty_texts_and_other_alphabets(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    prose = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
+    # Made-up texts; the Cyrillic one says that an old house stands by the river.
+    cyrillic = "Старый дом стоит у реки, и каждое утро над водой поднимается туман. " * 3 + "Потом светит солнце."
+    odd = [(-1, None, "x"), (-2, "", "x"), (-3, cyrillic, "x"), (-4, "$$$ ### !!! BUY BUY BUY NOW NOW !!!\n" * 30, "x")]
+    judged = quality.judge_quality(prose.unionByName(spark.createDataFrame(odd, "doc_id long, text string, source string")))
+    assert {r.doc_id: r.kept for r in judged.where("doc_id < 0").collect()} == {-1: True, -2: True, -3: True, -4: False}
+
+
 def test_pieces_are_the_best_split_and_decode_exactly(spark):
     rows = [*made_up_texts(), (900, "▁ mark  and\n\n lines \U0001f600 中 ", None), (901, "antidisestablishmentarianism  the the", None)]
     model = piece_model()
