@@ -18,10 +18,15 @@ from priorsight.functions.exprs import (
     pct_half_up,
     strip_ws,
     urgency_type,
+    utc_date,
 )
 from priorsight.operators.joins import left_join_dim
 
 
+#: Base-2 logarithm of a distinct-count sketch's size; its estimates are off by about 1%.
+SKETCH_BITS = 14
+
+
 def denial_reason_mix(requests: DataFrame) -> DataFrame:
     """Each denial reason's count and share of all reasoned denials, ranked."""
     counts = (
@@ -225,6 +230,27 @@ def approx_load_checks(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     return agg.select("row_count", *clipped)
 
 
+def load_summaries(raw: DataFrame) -> DataFrame:
+    """One row per load, the rows extracted on one day (UTC): its size and sketches of its patients and providers."""
+    return raw.groupBy(utc_date("created_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("patients"),
+        F.hll_sketch_agg("provider_npi", SKETCH_BITS).alias("providers"),
+    )
+
+
+def load_counts(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct patients and providers of each load and of all loads up to it, from ``load_summaries`` alone."""
+    to_date = Window.partitionBy().orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
+    return summaries.select(
+        "load_date",
+        "row_count",
+        F.hll_sketch_estimate("patients").alias("patients_in_load"),
+        F.hll_sketch_estimate(F.hll_union_agg("patients").over(to_date)).alias("patients_to_date"),
+        F.hll_sketch_estimate(F.hll_union_agg("providers").over(to_date)).alias("providers_to_date"),
+    )
+
+
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count and ordered column list of each table, ordered by table name."""
     parts = [

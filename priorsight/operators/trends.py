@@ -165,3 +165,63 @@ def resubmission_outcomes(requests: DataFrame) -> DataFrame:
     joined = denials.join(again, F.col("denial_reason_code").eqNullSafe(F.col("reason")), "left")
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("resubmitted", "approved_later", "denied_later")]
     return joined.select("denial_reason_code", "denials", *counts, "avg_days")
+
+
+def decision_time_curve(requests: DataFrame) -> DataFrame:
+    """Share of requests still undecided after each number of hours, per payer and urgency (Kaplan-Meier estimate).
+
+    Pending requests count as open up to their age.  Requests are counted per
+    number of hours first, so the running figures pass over distinct hours.
+    """
+    decided = is_decided("status")
+    hours = F.when(decided, F.col("elapsed_hours")).when(F.col("status") == PENDING, F.col("days_pending"))
+    group = ["payer_id", "urgency_type"]
+    counts = (
+        requests.select("payer_id", urgency_type("is_urgent").alias("urgency_type"), hours.alias("hours"), decided.alias("decided"))
+        .where("hours is not null")
+        .groupBy(*group, "hours")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("decided").alias("decided"))
+    )
+    later = Window.partitionBy(*group).orderBy(F.desc("hours"))
+    so_far = Window.partitionBy(*group).orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum("n").over(later)).where("decided > 0")
+    left = F.product(1 - F.col("decided") / F.col("at_risk")).over(so_far)
+    return at_risk.select(*group, "hours", "at_risk", "decided", left.alias("undecided_share"))
+
+
+def payer_adjusted_denials(requests: DataFrame) -> DataFrame:
+    """Each payer's denials beside those expected from how often all payers deny the same procedures and urgencies."""
+    cells = (
+        requests.where(F.col("status").isin(APPROVED, DENIED))
+        .groupBy("payer_id", "procedure_code", "is_urgent")
+        .agg(F.count(F.lit(1)).alias("decided"), F.count_if(F.col("status") == DENIED).alias("denied"))
+    )
+    alike = Window.partitionBy("procedure_code", "is_urgent")
+    expected = F.col("decided") * F.sum("denied").over(alike) / F.sum("decided").over(alike)
+    per_payer = cells.withColumn("expected", expected).groupBy("payer_id").agg(
+        F.sum("decided").alias("decided"), F.sum("denied").alias("denied"), F.sum("expected").alias("expected_denials")
+    )
+    return per_payer.withColumn("denial_ratio", F.when(F.col("expected_denials") > 0, F.col("denied") / F.col("expected_denials")))
+
+
+def candidate_history(candidates: DataFrame, requests: DataFrame) -> DataFrame:
+    """How each candidate's patient fared with earlier requests, and the last one for the same procedure."""
+    earlier = requests.select(
+        "patient_id", F.struct("request_id", "procedure_code", "submitted_at", "status", "denial_reason_code").alias("past")
+    )
+    past = F.col("past")
+    mine = (F.col("patient_id") == F.col("patient")) & (past["submitted_at"] < F.col("submitted_at"))
+    new = candidates.select("request_id", F.col("patient_id").alias("patient"), "procedure_code", "submitted_at")
+    last = F.struct(
+        (-F.unix_micros(past["submitted_at"])).alias("age"), past["request_id"].alias("request"),
+        past["status"].alias("status"), past["denial_reason_code"].alias("reason"),
+    )
+    found = new.join(earlier, mine, "left").groupBy("request_id").agg(
+        F.count("past").alias("earlier_requests"),
+        F.count_if(past["status"] == DENIED).alias("earlier_denied"),
+        F.min(F.when(past["procedure_code"] == F.col("procedure_code"), last)).alias("same"),
+    )
+    return found.select(
+        "request_id", "earlier_requests", "earlier_denied", F.col("same.request").alias("same_procedure_request"),
+        F.col("same.status").alias("same_procedure_status"), F.col("same.reason").alias("same_procedure_reason"),
+    )

@@ -43,6 +43,23 @@ def run_resubmission_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.resubmission_outcomes(current(spark, data_dir, columns))
 
 
+def run_decision_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long do payers really take, pending requests included?"""
+    columns = ["payer_id", "status", "is_urgent", "elapsed_hours", "days_pending"]
+    return trends.decision_time_curve(current(spark, data_dir, columns))
+
+
+def run_payer_adjusted_denials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payers deny more than their mix of procedures explains?"""
+    return trends.payer_adjusted_denials(current(spark, data_dir, ["payer_id", "procedure_code", "status", "is_urgent"]))
+
+
+def run_candidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How did the patient's earlier requests end, and is the same procedure already on file?"""
+    columns = ["request_id", "patient_id", "procedure_code", "submitted_at", "status", "denial_reason_code"]
+    return trends.candidate_history(table(spark, data_dir, "auth_candidates"), current(spark, data_dir, columns))
+
+
 REQUEST_STATUS_HISTORY_SQL = f"""
 WITH s AS (SELECT DISTINCT request_id, created_at, {NORM_STATUS} AS status FROM pa_requests),
 c AS (SELECT *, row_number() OVER w AS n, lag(status) OVER w AS previous FROM s WINDOW w AS (PARTITION BY request_id ORDER BY created_at)),
@@ -106,3 +123,15 @@ SELECT denial_reason_code, count(*) AS denials, count(n.request_id) AS resubmitt
        sum(epoch_us(n.submitted_at) - epoch_us(decided_at))::DOUBLE / (count(n.request_id) * 86400000000.0::DOUBLE) AS avg_days
 FROM cur LEFT JOIN n ON cur.request_id = n.request_id WHERE cur.status = 'denied' GROUP BY 1
 """
+
+CANDIDATE_HISTORY_SQL = f"""
+WITH {CURRENT},
+h AS (SELECT a.request_id, c.request_id AS past, c.status, c.denial_reason_code, c.submitted_at,
+             coalesce(c.procedure_code = a.procedure_code, false) AS same
+      FROM auth_candidates a LEFT JOIN cur c ON c.patient_id = a.patient_id AND c.submitted_at < a.submitted_at),
+s AS (SELECT * FROM h WHERE same QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY submitted_at DESC, past) = 1)
+SELECT h.request_id, count(h.past) AS earlier_requests, {count_when("h.status = 'denied'")} AS earlier_denied,
+       any_value(s.past) AS same_procedure_request, any_value(s.status) AS same_procedure_status,
+       any_value(s.denial_reason_code) AS same_procedure_reason
+FROM h LEFT JOIN s ON h.request_id = s.request_id GROUP BY 1
+"""

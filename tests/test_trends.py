@@ -2,7 +2,10 @@
 
 from datetime import datetime, timezone
 
-from priorsight.operators import trends
+import pytest
+from pyspark.sql import functions as F
+
+from priorsight.operators import reports, trends
 
 
 def day(n: int) -> datetime:
@@ -29,3 +32,32 @@ def test_a_request_is_never_its_own_resubmission(spark):
     ]
     got = {r.denial_reason_code: r[1:] for r in trends.resubmission_outcomes(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"R": (2, 2, 1, 1, 1.0), "S": (1, 0, 0, 0, None)}
+
+
+def test_decision_times_count_pending_requests_until_their_age(spark):
+    schema = "payer_id string, status string, is_urgent boolean, elapsed_hours double, days_pending double"
+    rows = [("p", "approved", False, 1.0, None), ("p", "denied", False, 3.0, None), ("p", "pending", False, None, 2.0)]
+    rows += [("p", None, False, 9.0, 9.0), ("p", "approved", False, None, None), ("p", "withdrawn", True, 5.0, None)]
+    curve = trends.decision_time_curve(spark.createDataFrame(rows, schema)).collect()
+    got = {(r.urgency_type, r.hours): (r.at_risk, r.decided, round(r.undecided_share, 9)) for r in curve}
+    assert got == {("Standard", 1.0): (3, 1, 0.666666667), ("Standard", 3.0): (1, 1, 0.0), ("Expedited", 5.0): (1, 1, 0.0)}
+
+
+def test_expected_denials_follow_the_mix_of_procedures(spark):
+    schema = "payer_id string, procedure_code string, is_urgent boolean, status string"
+    rows = [("a", "x", False, "denied"), ("b", "x", False, "approved"), ("b", "x", False, "approved"), ("b", "x", True, "pending")]
+    rows += [("a", None, False, "denied"), (None, None, False, "approved"), ("c", "y", False, "approved")]
+    got = {r.payer_id: r[1:] for r in trends.payer_adjusted_denials(spark.createDataFrame(rows, schema)).collect()}
+    want = {"a": (2, 2, 5 / 6, 2.4), "b": (2, 0, 2 / 3, 0.0), None: (1, 0, 0.5, 0.0), "c": (1, 0, 0.0, None)}
+    assert got == {payer: pytest.approx(figures) for payer, figures in want.items()}
+
+
+def test_load_summaries_add_up(spark):
+    rows = [(day(d), f"PAT{n % 700}", None if d == 1 else f"NPI{n % 30}") for d, size in ((1, 500), (2, 900), (3, 20)) for n in range(size)]
+    raw = spark.createDataFrame(rows * 2, "created_at timestamp, patient_id string, provider_npi string")
+    # One summary per load, made apart from the others.
+    summaries = [reports.load_summaries(raw.where(F.dayofmonth("created_at") == d)) for d in (3, 1, 2)]
+    got = reports.load_counts(summaries[0].union(summaries[1]).union(summaries[2])).orderBy("load_date").collect()
+    assert [r.row_count for r in got] == [1000, 1800, 40]
+    exact = [(500, 500, 0), (700, 700, 30), (20, 700, 30)]
+    assert all(abs(a - b) <= max(2, 0.05 * b) for r, want in zip(got, exact, strict=True) for a, b in zip(r[2:], want, strict=True))
