@@ -256,3 +256,13 @@ def sla_watch(enriched: DataFrame) -> DataFrame:
             F.col("request_id"),
         )
     )
+
+
+def summary_marts(enriched: DataFrame, payers: DataFrame, procedures: DataFrame) -> dict[str, DataFrame]:
+    """The four marts that are built from the enriched request fact, by name."""
+    return {
+        "payer_summary": payer_summary(enriched, payers),
+        "procedure_summary": procedure_summary(enriched, procedures),
+        "weekly_compliance": weekly_compliance(enriched),
+        "sla_watch": sla_watch(enriched),
+    }
