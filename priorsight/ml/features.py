@@ -159,12 +159,14 @@ def scoring_features(
     payers: DataFrame,
     procedures: DataFrame,
     policy: SlaPolicy = POLICY,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The ten features for new requests, with fallbacks for unseen payers and procedures.
 
     An unseen payer, procedure or specialty encodes as 0; an unknown procedure
     has the fallback specialty and is not high-denial; an unknown payer gets
-    the fallback response time and denial rate.
+    the fallback response time and denial rate.  ``carry`` names request
+    columns to keep after the features.
     """
     base = candidates.select("request_id", "payer_id", "procedure_code", "is_urgent", "submitted_at")
     base = left_join_dim(base, payer_lookup(payers), "payer_id")
@@ -188,4 +190,5 @@ def scoring_features(
         cal["hour_of_day"].alias("hour_of_day"),
         cal["day_of_week"].alias("day_of_week"),
         cal["is_weekend"].alias("is_weekend"),
+        *carry,
     )

@@ -85,13 +85,8 @@ def approval_probability(
     )
 
 
-def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams()):
-    """Fit the approval forest on a stratified 80 % and evaluate it on the rest.
-
-    Returns ``(model, report)``; ``report`` has one row per metric.
-    """
-    # Stored once: fitting, weights and every metric read the same split rows.
-    rows = materialize(exact_split(features, "request_id", ["target"], 0.2, params.seed))
+def fit_approval(rows: DataFrame, params: ApprovalParams = ApprovalParams()) -> RandomForestClassificationModel:
+    """Fit the approval forest on the feature rows that are not marked ``is_test``."""
     weights = balanced_weights(rows)
     # One row per class (two at most): small by construction.
     train = rows.where(~F.col("is_test")).join(F.broadcast(weights.select("target", "weight")), "target")
@@ -108,6 +103,17 @@ def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams(
     )
     model = forest.fit(train)
     train.unpersist()
+    return model
+
+
+def train_approval(features: DataFrame, params: ApprovalParams = ApprovalParams()):
+    """Fit the approval forest on a stratified 80 % and evaluate it on the rest.
+
+    Returns ``(model, report)``; ``report`` has one row per metric.
+    """
+    # Stored once: fitting, weights and every metric read the same split rows.
+    rows = materialize(exact_split(features, "request_id", ["target"], 0.2, params.seed))
+    model = fit_approval(rows, params)
     test = approval_probability(model, rows.where(F.col("is_test"))).persist()
     report = materialize(approval_report(rows, test))
     test.unpersist()
@@ -250,9 +256,9 @@ class ModelBundle:
     procedure_lookup: DataFrame
     features: list[str]
 
-    def candidate_features(self, candidates: DataFrame) -> DataFrame:
+    def candidate_features(self, candidates: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         """The model features of new requests, from the bundle's own dictionaries and lookups."""
-        return scoring_features(candidates, self.dictionaries, self.payer_lookup, self.procedure_lookup)
+        return scoring_features(candidates, self.dictionaries, self.payer_lookup, self.procedure_lookup, carry=carry)
 
 
 def _save(table: DataFrame, bundle_dir: str, name: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from priorsight.functions.exprs import APPROVED, DENIED, PENDING, pct_half_up
 from priorsight.ml import advice, features, metrics, models, splits
+from priorsight.ml.backtest import backtest
 from priorsight.operators.marts import top_denial_reason
 from priorsight.plans.inputs import current, table
 from priorsight.plans.sqltext import CURRENT, count_when, pct, strip
@@ -206,6 +207,11 @@ def run_train_reason_model(spark: SparkSession, data_dir: str, params: models.Re
     return models.save_report(models.reason_report(rows, model, labels), out, REASON_REPORT)
 
 
+def run_backtest_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well does the approval model, trained on the past alone, forecast each month?"""
+    return backtest(training(spark, data_dir))
+
+
 # Bundles loaded in this process, per Spark application and bundle folder.
 # Training jobs drop their folder's entry when they rewrite the bundle.
 _LOADED: dict[tuple[str, str], models.ModelBundle] = {}

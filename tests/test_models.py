@@ -11,9 +11,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from priorsight.ml import features, models
+from priorsight.ml import advice, features, models
+from priorsight.ml.backtest import backtest
+from priorsight.ml.versions import BundleVersions, fingerprint
 from priorsight.plans import ml as ml_jobs
 from priorsight.plans.inputs import table
+from priorsight.streaming.advice import SubmissionAdvice
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +94,55 @@ def test_candidate_scores_follow_their_laws(spark, sf_small, trained):
         assert r.verdict == band
         reasons = [r.reason_1, r.reason_2, r.reason_3]
         assert None not in reasons and len(set(reasons)) == 3
+
+
+def test_streamed_advice_agrees_with_batch_scores(spark, sf_small, trained):
+    bundle = trained[0]
+    candidates = table(spark, sf_small, "auth_candidates")
+    store = SubmissionAdvice(spark, tempfile.mkdtemp(prefix="advice-test-"), bundle, table(spark, sf_small, "denial_reasons"))
+    half = F.col("is_urgent")
+    for rows, arrival in ((candidates.where(half), "0"), (candidates.where(~half), "1"), (candidates.where(half), "0")):
+        store.merge(rows, arrival)
+    given = {r.request_id: r for r in store.advice().collect()}
+    scored = ml_jobs.scored_candidates(models.score(bundle, candidates)).collect()
+    assert len(given) == store.advice().count() == len(scored)
+    for row in scored:
+        mine = given[row.request_id]
+        assert (mine.approval_probability, mine.verdict) == (row.approval_probability, row.verdict)
+        assert [r.code for r in mine.reasons] == [row.reason_1, row.reason_2, row.reason_3]
+    top = models.score(bundle, candidates).select("request_id", advice.top_reasons_array()[0]["reason_code"].alias("reason_code"))
+    steps = advice.suggested_actions(candidates, top, table(spark, sf_small, "procedures"), table(spark, sf_small, "payers"))
+    expected = {}
+    for step in steps.orderBy("request_id", "position").collect():
+        expected.setdefault(step.request_id, []).append(step.action)
+    assert expected == {key: row.actions for key, row in given.items()}
+
+
+def test_a_new_version_only_for_new_training_data(spark, sf_small):
+    payers, procedures = table(spark, sf_small, "payers"), table(spark, sf_small, "procedures")
+    train = ml_jobs.training(spark, sf_small)
+    versions = BundleVersions(spark, tempfile.mkdtemp(prefix="versions-test-"))
+    small = models.ApprovalParams(num_trees=2, max_depth=2), models.ReasonParams(stages=1, max_depth=1)
+    assert versions.latest() is None
+    assert versions.refresh(train, payers, procedures, *small)
+    assert not versions.refresh(train.orderBy(F.xxhash64("request_id")), payers, procedures, *small)
+    assert versions.latest().version == 1
+    assert versions.latest().training_rows == features.usable_rows(train).count()
+    assert models.score(versions.load(), table(spark, sf_small, "auth_candidates")).count() > 0
+
+
+def test_fingerprint_tells_rows_apart(spark):
+    def of(*rows):
+        return fingerprint(spark.createDataFrame(rows, "a string, b string"))
+
+    assert of(("x", None), ("y", "z")) == of(("y", "z"), ("x", None))
+    assert len({of(("x", None)), of((None, "x")), of(("x", None), ("x", None)), of(("x", "x"))}) == 4
+
+
+def test_backtest_trains_on_earlier_months_only(spark, sf_small):
+    train = ml_jobs.training(spark, sf_small).where("submitted_at < timestamp'2026-01-01 00:00:00'")
+    usable = features.usable_rows(train)
+    found = backtest(train, models.ApprovalParams(num_trees=5)).orderBy("month").collect()
+    sizes = [r["count"] for r in usable.groupBy(F.trunc("submitted_at", "month").alias("m")).count().orderBy("m").collect()]
+    assert [(r.rows_train, r.rows_test) for r in found] == [(sum(sizes[:i]), sizes[i]) for i in range(1, len(sizes))]
+    assert all(0 <= r.roc_auc <= 1 and 0 <= r.predicted_pct <= 100 for r in found)
