@@ -1,12 +1,10 @@
-"""Near-duplicate vectors: spherical k-means cells, compared inside by blocked cosine products."""
+"""Near-duplicate vectors: blocks of vectors meet pairwise, and only spherical k-means cells near each other are compared."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +15,14 @@ from priorsight.session import materialize
 #: Vectors that centres are fitted on; every vector is then assigned.
 FIT_VECTORS = 20_000
 
-#: Wanted vectors in a cell, and the most cells; larger cells are compared in more blocks.
+#: Wanted vectors in a cell, and the most cells.
 CELL_VECTORS, MOST_CELLS = 1_000, 1_024
 
-#: Vectors on each side of one cosine product.
-BLOCK_VECTORS = 2_048
+#: Most vectors and most numbers in a block; a vector is sent once for each block of its label.
+BLOCK_VECTORS, BLOCK_VALUES = 65_536, 4_194_304
+
+#: Most cosines computed at once.
+PRODUCTS = 4_194_304
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -40,55 +41,83 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, passes: int = 8) -> np.nda
     return np.unique(centres, axis=0)
 
 
-def _visits(centres: dict[int, np.ndarray], cosine: float):
-    """Rows of (node, label, size, embedding, copies) to one row for each cell that may hold a partner.
+class _Side:
+    """The vectors of one block, their home cells, and what is known of their links."""
+
+    def __init__(self, rows: pa.Table, centres: np.ndarray):
+        self.node, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy().astype(float)
+        values = rows["embedding"].combine_chunks()
+        self.values = values.flatten().to_numpy(zero_copy_only=False).reshape(len(self.node), centres.shape[1])
+        self.links, self.root = np.zeros(len(self.node)), self.node.copy()
+        self.unit = np.empty(self.values.shape, np.float32)
+        self.home = np.empty(len(self.node), int)
+        for start in range(0, len(self.node), 4_096):
+            part = slice(start, start + 4_096)
+            self.unit[part] = unit(self.values[part].astype(float))
+            self.home[part] = (self.unit[part] @ centres.T).argmax(axis=1)
+        self.nearness = np.einsum("ij,ij->i", self.unit, centres[self.home])
+
+
+def _compare(left: _Side, ask: np.ndarray, right: _Side, cell: np.ndarray, cosine: float) -> list[np.ndarray]:
+    """Count the links between some vectors of two sides; returns pairs of nodes that tie the linked sets together."""
+    # Single precision finds the few vectors worth an exact look; its error stays far below the slack.
+    near = left.unit[ask] @ right.unit[cell].T >= cosine - 1e-4
+    ask, cell = ask[near.any(axis=1)], cell[near.any(axis=0)]
+    if not len(ask):
+        return []
+    a, b = left.values[ask].astype(float), right.values[cell].astype(float)
+    norms = np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=1)[None, :]
+    linked = (a @ b.T / norms >= cosine) & (left.node[ask][:, None] != right.node[cell][None, :])
+    left.links[ask] += linked @ right.copies[cell]
+    if left is not right:
+        right.links[cell] += left.copies[ask] @ linked
+    top = np.iinfo(np.int64).max
+    asking, root, before = left.root[ask], right.root[cell], None
+    old = np.concatenate([asking, root])
+    while before is None or (root != before).any():
+        before = root
+        asking = np.minimum(asking, np.where(linked, root[None, :], top).min(axis=1))
+        root = np.minimum(root, np.where(linked, asking[:, None], top).min(axis=0))
+    left.root[ask] = asking
+    right.root[cell] = np.minimum(right.root[cell], root)
+    ties = np.stack([old, np.concatenate([asking, root])], axis=1)
+    return [np.unique(ties[ties[:, 0] != ties[:, 1]], axis=0)]
+
+
+def _link(centres: dict[int, np.ndarray], cosine: float):
+    """Compares two blocks, or one with itself.
 
     Two unit vectors of that cosine are at most ``reach`` apart, so a partner's
     home can only be a cell whose border is within ``reach``.
     """
-    reach = np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
-
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column(2).to_numpy()
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                part = batch.take(pa.array(rows))
-                middle = centres.get(int(size), np.zeros((1, int(size))))
-                vectors = unit(part.column(3).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1))
-                nearness = vectors @ middle.T
-                home = nearness.argmax(axis=1)
-                gaps = np.linalg.norm(middle[:, None] - middle[None], axis=2)[home] if len(middle) > 1 else np.zeros((len(rows), 1))
-                row, cell = np.nonzero(nearness - nearness[np.arange(len(rows)), home][:, None] >= -reach * gaps)
-                out = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
-                    names=["node", "label", "size", "embedding", "copies", "cell", "home"],
-                )
-
-    return visits
-
-
-def _link(cosine: float):
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        """Links from the asking vectors of a block to its home vectors, as counts and a tree over each linked set."""
-        ask, home = group[group.asks], group[~group.asks]
-        if not len(ask) or not len(home):
-            return pd.DataFrame({"node": [], "links": [], "root": []}).astype("int64")
-        nodes, others = ask.node.to_numpy(), home.node.to_numpy()
-        left, right = (np.array(g.embedding.tolist(), float) for g in (ask, home))
-        norms = np.linalg.norm(left, axis=1)[:, None] * np.linalg.norm(right, axis=1)[None, :]
-        linked = (left @ right.T / norms >= cosine) | (nodes[:, None] == others[None, :])
-        links = linked @ home.copies.to_numpy().astype(float)
-        top = np.iinfo(np.int64).max
-        root, before = others.copy(), None
-        while before is None or (root != before).any():
-            before = root
-            asking = np.minimum(nodes, np.where(linked, root[None, :], top).min(axis=1))
-            root = np.minimum(root, np.where(linked, asking[:, None], top).min(axis=0))
-        tree = pd.DataFrame({"node": others, "links": 0, "root": root})
-        found = pd.DataFrame({"node": nodes, "links": links.astype(np.int64), "root": asking})
-        return pd.concat([found[found.links > 0], tree[tree.node != tree.root]])
+    reach = np.sqrt(max(0.0, 2 - 2 * cosine))
+
+    def link(pair: pa.Table) -> pa.Table:
+        """Number of links of each linked vector, and ties between the vectors of a linked set."""
+        size, a, b = (pair[name][0].as_py() for name in ("size", "a", "b"))
+        middle = centres.get(size, np.zeros((1, size))).astype(np.float32)
+        left = right = _Side(pair.filter(pc.equal(pair["block"], a)), middle)
+        if a != b:
+            right = _Side(pair.filter(pc.equal(pair["block"], b)), middle)
+        ties = [np.empty((0, 2), np.int64)]
+        for home in np.unique(right.home):
+            cell = np.flatnonzero(right.home == home)
+            gaps = np.linalg.norm(middle - middle[home], axis=1)[left.home]
+            asks = np.flatnonzero(left.unit @ middle[home] - left.nearness >= -reach * gaps - 1e-4)
+            for first in range(0, len(cell), 4_096):
+                some = cell[first : first + 4_096]
+                step = max(1, PRODUCTS // len(some))
+                for start in range(0, len(asks), step):
+                    ties += _compare(left, asks[start : start + step], right, some, cosine)
+        found = [(side.node[side.links > 0], side.links[side.links > 0]) for side in ([left] if a == b else [left, right])]
+        ties = np.concatenate(ties)
+        nodes = np.concatenate([node for node, _ in found])
+        links = np.concatenate([count for _, count in found]).astype(np.int64)
+        return pa.table({
+            "node": np.concatenate([nodes, ties[:, 0]]),
+            "links": np.concatenate([links, np.zeros(len(ties), np.int64)]),
+            "root": np.concatenate([nodes, ties[:, 1]]),
+        })
 
     return link
 
@@ -100,50 +129,54 @@ def near_duplicate_vectors(embeddings: DataFrame, *, cosine: float = 0.98) -> Da
     row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (smallest vec_id reachable by links) and ``kept``.
 
-    A vector is compared in its own cell and in every cell close enough to hold
-    a partner, so no link is lost at a border.  Equal vectors are compared
-    once, whatever their number.  Null or zero vectors, vectors with null or
+    Each label's vectors are dealt into blocks, and every two blocks meet in one
+    task.  There a vector is compared with every cell close enough to hold a
+    partner, so no link is lost at a border.  Equal vectors are compared once,
+    whatever their number.  Null or zero vectors, vectors with null or
     non-finite components and null labels link with nothing; vectors of
     different lengths do not link.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label").withColumn(
+    exact = embeddings.schema["embedding"].dataType.simpleString() in ("array<float>", "array<double>")
+    vector = F.col("embedding") if exact else F.col("embedding").cast("array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("embedding"), F.col("label").cast("string")).withColumn(
         "node", F.when(usable("embedding") & F.col("label").isNotNull(), F.xxhash64("label", "embedding"))
     )
-    distinct = materialize(
-        rows.filter("node is not null")
-        .groupBy("node", F.col("label").cast("string").alias("label"), F.size("embedding").alias("size"), "embedding")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    )
-    largest = distinct.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
+    keys = ["node", "label", F.size("embedding").alias("size")]
+    known = rows.filter("node is not null")
+    # The vectors themselves are shuffled, never stored: what is asked more than once is in this narrow table.
+    nodes = materialize(known.groupBy(*keys).agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
+    distinct = known.groupBy(*keys, "embedding").agg(F.count("*").alias("copies"))
+
+    sizes = nodes.groupBy("label", "size").count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
     cells = min(MOST_CELLS, -(-largest // CELL_VECTORS))
     centres = {}
     if cells > 1:
-        sample = distinct.select("size", "embedding").orderBy("node").limit(FIT_VECTORS).toPandas()
+        last = nodes.select("node").orderBy("node").limit(FIT_VECTORS).agg(F.max("node")).first()[0]
+        sample = distinct.filter(F.col("node") <= last).select("size", "embedding").orderBy("node").toPandas()
         for size, part in sample.groupby("size"):
             centres[int(size)] = spherical_kmeans(unit(np.array(part.embedding.tolist(), float)), cells)
 
-    schema = "node long, label string, size int, embedding array<double>, copies long, cell int, home boolean"
-    columns = distinct.select("node", "label", "size", "embedding", "copies")
-    visits = materialize(columns.mapInArrow(_visits(centres, cosine), schema))
-    counts = visits.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    every = F.explode(F.expr("sequence(0, blocks - 1)"))
-    placed = visits.join(F.broadcast(counts), ["label", "size", "cell"]).withColumn("block", block)
-    asking = placed.select("*", F.lit(True).alias("asks"), every.alias("other")).withColumnsRenamed({"block": "a", "other": "b"})
-    at_home = placed.filter("home").select("*", F.lit(False).alias("asks"), every.alias("other")).withColumnsRenamed({"block": "b", "other": "a"})
+    held = F.greatest(F.lit(1), F.least(F.lit(BLOCK_VECTORS), F.floor(BLOCK_VALUES / F.col("size"))))
+    # Few rows: only labels that fill more than one block are listed.
+    split = sizes.select("label", "size", F.ceil(F.col("count") / held).cast("int").alias("blocks")).filter("blocks > 1")
+    dealt = distinct.join(F.broadcast(split), ["label", "size"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    pairs = met.select("*", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+    pairs = pairs.select("node", "label", "size", "embedding", "copies", "block", "a", "b")
     found = materialize(
-        asking.unionByName(at_home)
-        .groupBy("label", "size", "cell", "a", "b")
-        .applyInPandas(_link(cosine), "node long, links long, root long")
+        pairs.groupBy("label", "size", "a", "b").applyInArrow(_link(centres, cosine), "node long, links long, root long")
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("node").alias("u"), F.col("root").alias("v")))
-    rooted = distinct.select("node", "first_id").join(links, "node", "left").join(groups, "node", "left")
+    rooted = nodes.join(links, "node", "left").join(groups, "node", "left")
     rooted = rooted.withColumn("component", F.coalesce("component", "node"))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    result = rows.join(rooted.join(smallest, "component").select("node", "links", "smallest_id"), "node", "left")
+    rooted = rooted.withColumn("links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+    result = rows.select("vec_id", "node").join(rooted.join(smallest, "component").select("node", "links", "smallest_id"), "node", "left")
     group_id = F.coalesce("smallest_id", "vec_id")
     return result.select(
-        "vec_id", F.greatest(F.coalesce(F.col("links") - 1, F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         group_id.alias("component_id"), (F.col("vec_id") == group_id).alias("kept"),
     )

@@ -44,6 +44,26 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, cell):
     }
 
 
+def test_a_vector_is_sent_once_while_its_label_fits_a_block(spark, monkeypatch):
+    monkeypatch.setattr(vectordedup, "CELL_VECTORS", 20)
+    sent, link = spark.sparkContext.accumulator(0), vectordedup._link
+
+    def counting(*settings):
+        compare = link(*settings)
+
+        def count(rows):
+            sent.add(len(rows))
+            return compare(rows)
+
+        return count
+
+    monkeypatch.setattr(vectordedup, "_link", counting)
+    rows = vectors(spark)
+    vectordedup.near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    label = {r[0]: r[2] for r in rows}
+    assert sent.value == len({(label[i], tuple(p)) for i, p in plain(rows).items() if label[i] is not None})
+
+
 def test_nearest_vectors_match_all_products(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 90)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
