@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
-    OneVsRest,
     OneVsRestModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
@@ -57,16 +59,16 @@ class ReasonParams:
     # Binary models fitted at once; None fits every reason's model concurrently.
     parallelism: int | None = None
     # Each boosting stage runs several small jobs: few partitions keep that overhead low.
-    rows_per_partition: int = 50_000
+    rows_per_partition: int = 500_000
 
 
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(df)
 
 
-def ordered_for_training(df: DataFrame, partitions: int) -> DataFrame:
+def ordered_for_training(df: DataFrame, partitions: int, keys: Sequence[str] = ("request_id",)) -> DataFrame:
     """Fixed hash partitioning and in-partition order, so fitting is repeatable."""
-    return df.repartition(partitions, "request_id").sortWithinPartitions("request_id")
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _partitions(rows: DataFrame, rows_per_partition: int) -> int:
@@ -185,27 +187,33 @@ def reason_probabilities(
 def train_reason(rows: DataFrame, n_classes: int, params: ReasonParams = ReasonParams()):
     """Fit one boosted model per reason on the training part of ``rows``.
 
-    The label carries the dictionary size as metadata, so every reason gets a
-    model even when the training part happens to lack it.
+    Every reason below ``n_classes`` gets a model, even when the training part
+    happens to lack it.  Equal feature rows are fitted as one row weighted by
+    their number.
     """
-    spark = rows.sparkSession
-    part = rows.where(~F.col("is_test"))
-    train = assemble(ordered_for_training(part, _partitions(part, params.rows_per_partition)))
-    label_meta = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "reason_encoded"}}
-    train = train.withColumn(
-        "reason_encoded", F.col("reason_encoded").cast("double").alias("reason_encoded", metadata=label_meta)
-    ).persist()
+    reasons = [F.count_if(F.col("reason_encoded") == code).cast("double") for code in range(n_classes)]
+    counted = rows.where(~F.col("is_test")).groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("n"), F.array(*reasons).alias("by_reason"))
+    counted = materialize(counted)
+    train = ordered_for_training(counted, _partitions(counted, params.rows_per_partition), FEATURES)
+    train = assemble(train).select("features", "n", "by_reason").persist()
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         maxIter=params.stages,
         maxDepth=params.max_depth,
         stepSize=params.learning_rate,
         seed=params.seed,
     )
-    parallel = params.parallelism or max(1, n_classes)
-    ovr = OneVsRest(classifier=gbt, labelCol="reason_encoded", featuresCol="features", parallelism=parallel)
-    model = ovr.fit(train)
+
+    def fit(code: int) -> GBTClassificationModel:
+        own = F.col("by_reason")[code]
+        sides = [F.struct(F.lit(label).alias("label"), n.alias("weight")) for label, n in ((1.0, own), (0.0, F.col("n") - own))]
+        return gbt.fit(train.select("features", F.inline(F.array(*sides))).where("weight > 0"))
+
+    with ThreadPool(params.parallelism or max(1, n_classes)) as pool:
+        model = OneVsRestModel(models=pool.map(inheritable_thread_target(rows.sparkSession)(fit), range(n_classes)))
+    model.set(model.classifier, gbt)
     train.unpersist()
     return model
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,18 @@ def test_backtest_trains_on_earlier_months_only(spark, sf_small):
     sizes = [r["count"] for r in usable.groupBy(F.trunc("submitted_at", "month").alias("m")).count().orderBy("m").collect()]
     assert [(r.rows_train, r.rows_test) for r in found] == [(sum(sizes[:i]), sizes[i]) for i in range(1, len(sizes))]
     assert all(0 <= r.roc_auc <= 1 and 0 <= r.predicted_pct <= 100 for r in found)
+
+
+def equal_rows(spark):
+    same = {name: 1 for name in features.FEATURES}
+    rows = [{**same, "hour_of_day": i % 3, "target": i % 2, "weight": 0.5, "is_test": False, "reason_encoded": i % 2} for i in range(60)]
+    return spark.createDataFrame(rows)
+
+
+def test_repeated_rows_give_the_same_reason_model(spark):
+    frame, params = equal_rows(spark), models.ReasonParams(stages=2, max_depth=1)
+    asked, given = frame.select(*features.FEATURES).distinct(), []
+    for fitted in (frame, frame.unionByName(frame).unionByName(frame)):
+        scored = models.reason_probabilities(models.train_reason(fitted, 3, params), asked, ["a", "b", "c"])
+        given.append([list(r.reason_probabilities.values()) for r in scored.orderBy("hour_of_day").collect()])
+    assert np.allclose(*given)
