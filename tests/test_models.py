@@ -162,3 +162,13 @@ def test_repeated_rows_give_the_same_reason_model(spark):
         scored = models.reason_probabilities(models.train_reason(fitted, 3, params), asked, ["a", "b", "c"])
         given.append([list(r.reason_probabilities.values()) for r in scored.orderBy("hour_of_day").collect()])
     assert np.allclose(*given)
+
+
+def test_a_long_history_is_trained_on_in_few_partitions(spark, monkeypatch):
+    layouts, ordered = [], models.ordered_for_training
+    monkeypatch.setattr(models, "ordered_for_training", lambda rows, n: layouts.append(n) or ordered(rows, n))
+    rows = equal_rows(spark).drop("weight").withColumn("request_id", F.monotonically_increasing_id())
+    for most in (60, 10):
+        size = {"rows_per_partition": 1, "enough_partitions": 4, "most_rows_per_partition": most}
+        models.fit_approval(rows, models.ApprovalParams(num_trees=2, max_depth=1, **size))
+    assert layouts == [4, 6]
