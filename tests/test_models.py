@@ -172,3 +172,12 @@ def test_a_long_history_is_trained_on_in_few_partitions(spark, monkeypatch):
         size = {"rows_per_partition": 1, "enough_partitions": 4, "most_rows_per_partition": most}
         models.fit_approval(rows, models.ApprovalParams(num_trees=2, max_depth=1, **size))
     assert layouts == [4, 6]
+
+
+def test_remembered_nodes_leave_the_forest_as_it_is(spark):
+    rows = equal_rows(spark).drop("weight").withColumn("request_id", F.monotonically_increasing_id())
+    sizes = {"num_trees": 3, "max_depth": 3, "min_instances_per_node": 1}
+    remembered = models.fit_approval(rows, models.ApprovalParams(**sizes))
+    looked_up = models.fit_approval(rows, models.ApprovalParams(**sizes, most_rows_with_nodes=59))
+    assert remembered.getCacheNodeIds() and not looked_up.getCacheNodeIds()
+    assert [t.toDebugString.split("\n")[1:] for t in remembered.trees] == [t.toDebugString.split("\n")[1:] for t in looked_up.trees]
